@@ -33,3 +33,14 @@ def time_since_signup(signup: Column, purchase: Column) -> Column:
     """Seconds from signup to purchase, floored at zero; nulls propagate."""
     d = seconds_between(signup, purchase)
     return F.when(d < 0, F.lit(0.0)).otherwise(d)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """Zone-less timestamp for microseconds since 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def floor_to(ts: Column, width_micros: int) -> Column:
+    """Start of the aligned interval of `width_micros` holding `ts`, as timestamp_ntz."""
+    m = epoch_micros(ts)
+    return from_epoch_micros(F.floor(m / F.lit(width_micros)) * F.lit(width_micros))

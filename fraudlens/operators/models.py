@@ -1,0 +1,153 @@
+"""Classifier training, cross-validation and tree tables with MLlib.
+
+Feature arrays become ML vectors with array_to_vector; every fit is a distributed
+MLlib job (treeAggregate of gradients for logistic regression, histogram
+aggregation per tree level for boosting) over a cached input.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudlens.operators import metrics
+from fraudlens.session import fresh_dir
+
+# Boosting defaults, as the reference pipeline configures its trees.
+GBT_DEFAULTS = {"maxIter": 500, "maxDepth": 6, "stepSize": 0.05, "minInstancesPerNode": 20,
+                "featureSubsetStrategy": "0.8", "subsamplingRate": 1.0, "maxBins": 64}
+
+
+def with_vectors(df: DataFrame, array_col: str = "scaled", label_col: str = "label") -> DataFrame:
+    out = df.withColumn("features_vec", array_to_vector(F.col(array_col)))
+    if label_col in df.columns:
+        out = out.withColumn(label_col, F.col(label_col).cast("double"))
+    return out
+
+
+def balanced_weights(df: DataFrame, label_col: str = "label") -> DataFrame:
+    """w_c = n / (2 n_c): each class carries half the total weight."""
+    counts = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(counts.values())
+    expr = F.lit(1.0)
+    for c, k in counts.items():
+        expr = F.when(F.col(label_col) == c, F.lit(n / (len(counts) * k))).otherwise(expr)
+    return df.withColumn("weight", expr)
+
+
+def minority_weights(df: DataFrame, label_col: str = "label") -> DataFrame:
+    """Label-1 rows weighted by (label-0 rows / label-1 rows); others weight 1."""
+    counts = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    pos, neg = counts.get(1.0, 0), counts.get(0.0, 0)
+    w = (neg / pos) if pos else 1.0
+    return df.withColumn("weight", F.when(F.col(label_col) == 1.0, F.lit(w)).otherwise(F.lit(1.0)))
+
+
+def logistic_estimator(n_weight: float, max_iter: int = 1000, tol: float = 1e-10) -> LogisticRegression:
+    """Class-balanced L2 logistic regression with C = 1 on pre-standardized features.
+
+    The objective 0.5 |b|^2 + sum_i w_i logloss_i, divided by sum w, is MLlib's
+    objective with regParam = 1 / sum w and no internal standardization.
+    """
+    return LogisticRegression(featuresCol="features_vec", labelCol="label", weightCol="weight",
+                              regParam=1.0 / n_weight, elasticNetParam=0.0, standardization=False,
+                              fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial")
+
+
+def train_logistic(df: DataFrame, array_col: str = "scaled", label_col: str = "label", max_iter: int = 1000):
+    data = balanced_weights(with_vectors(df, array_col, label_col), label_col).cache()
+    total = data.agg(F.sum("weight")).first()[0]
+    model = logistic_estimator(total, max_iter).fit(data)
+    data.unpersist()
+    return model
+
+
+def coefficient_table(spark: SparkSession, model, names: list[str]) -> DataFrame:
+    coefs = list(model.coefficients.toArray())
+    rows = [(n, float(c)) for n, c in zip(names, coefs)] + [("intercept", float(model.intercept))]
+    return spark.createDataFrame(rows, "feature string, coefficient double")
+
+
+def boosted_estimator(seed: int = 42, **overrides) -> GBTClassifier:
+    params = dict(GBT_DEFAULTS)
+    params.update(overrides)
+    return GBTClassifier(featuresCol="features_vec", labelCol="label", weightCol="weight", seed=seed, **params)
+
+
+def train_boosted_trees(df: DataFrame, array_col: str = "scaled", label_col: str = "label", seed: int = 42,
+                        **overrides):
+    data = minority_weights(with_vectors(df, array_col, label_col), label_col).cache()
+    model = boosted_estimator(seed, **overrides).fit(data)
+    data.unpersist()
+    return model
+
+
+def fraud_probability(model, df: DataFrame, array_col: str = "scaled") -> DataFrame:
+    """Adds `score`, the class-1 probability."""
+    scored = model.transform(with_vectors(df, array_col))
+    return scored.withColumn("score", vector_to_array(F.col("probability"))[1]).drop(
+        "features_vec", "rawPrediction", "probability", "prediction")
+
+
+def cross_validate(df: DataFrame, fit: Callable[[DataFrame], object], fold_col: str = "fold",
+                   folds: int = 5, threshold: float = 0.5, array_col: str = "scaled",
+                   resample: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Refit on every fold's complement; mean and population deviation of AP and F1.
+
+    `resample`, when given, is applied to each training fold only, so synthetic
+    rows never mix with the fold they are scored on.
+    """
+    spark = df.sparkSession
+    per_fold = []
+    for f in range(folds):
+        train = df.where(F.col(fold_col) != f)
+        if resample is not None:
+            train = resample(train)
+        model = fit(train)
+        scored = fraud_probability(model, df.where(F.col(fold_col) == f), array_col).withColumn(
+            "model_name", F.lit("cv")).withColumn("prediction", (F.col("score") >= threshold).cast("int"))
+        ev = metrics.evaluate(scored).first()
+        per_fold.append((f, ev["auc_pr"], ev["f1"]))
+    folds_df = spark.createDataFrame(per_fold, "fold int, average_precision double, f1 double")
+    return folds_df.agg(
+        F.avg("average_precision").alias("ap_mean"), F.stddev_pop("average_precision").alias("ap_std"),
+        F.avg("f1").alias("f1_mean"), F.stddev_pop("f1").alias("f1_std"),
+        F.count(F.lit(1)).cast("int").alias("folds"))
+
+
+def tree_nodes(model, spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The fitted trees as a node table, read from the model's saved Parquet data.
+
+    Columns: tree, id, prediction, gain, count, left, right, feature, threshold, weight.
+    """
+    path = path or os.path.join(fresh_dir(spark, "trees"), "model")
+    model.write().overwrite().save(path)
+    data = spark.read.parquet(os.path.join(path, "data"))
+    # Tree metadata rows are (tree id, tree params as JSON, tree weight).
+    weights = spark.read.parquet(os.path.join(path, "treesMetadata")).select(
+        F.col("_1").alias("tree"), F.col("_3").alias("weight"))
+    n = data.select(F.col("treeID").alias("tree"), F.col("nodeData.*"))
+    nodes = n.select(
+        "tree", "id", "prediction", "gain", F.col("rawCount").alias("count"),
+        F.col("leftChild").alias("left"), F.col("rightChild").alias("right"),
+        F.col("split.featureIndex").alias("feature"),
+        F.try_element_at(F.col("split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
+    return nodes.join(F.broadcast(weights), "tree")
+
+
+def gain_importance(nodes: DataFrame, names: list[str], top_n: int = 10) -> DataFrame:
+    """Total split gain per feature (gain x rows reaching the split, summed over trees)."""
+    spark = nodes.sparkSession
+    name_df = spark.createDataFrame(list(enumerate(names)), "feature int, feature_name string")
+    splits = nodes.where(F.col("left") >= 0)
+    total = splits.groupBy("feature").agg(F.sum(F.col("gain") * F.col("count")).alias("total_gain"),
+                                          F.count(F.lit(1)).alias("splits"))
+    ranked = total.join(F.broadcast(name_df), "feature").orderBy(F.desc("total_gain"), "feature").limit(top_n)
+    from pyspark.sql import Window
+    return ranked.select(F.row_number().over(Window.orderBy(F.desc("total_gain"), "feature")).cast("int").alias("rank"),
+                         "feature_name", "total_gain", "splits")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens import schemas
 from fraudlens.operators import explain, features, metrics, profile, rules, sampling, scaling, scoring
 from fraudlens.plans.preparation import cleaned, enriched
+from fraudlens.session import materialize
 from fraudlens.sources.tables import Tables
 
 CLEAN_COLUMNS = schemas.PURCHASE_COLUMNS
@@ -73,7 +74,8 @@ def training_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -
 
 
 def scaled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, scaling.Scaler]:
-    split = split_rows(spark, root)
+    """Split rows scaled with training statistics; the split is checkpointed once."""
+    split = materialize(split_rows(spark, root))
     out, scaler = scaling.standard_scale(split)
     return out.select(*CLEAN_COLUMNS, "split", "label", "scaled"), scaler
 
@@ -197,3 +199,35 @@ def top_drivers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     best = best_model(spark, root).select("model_name")
     ranking = feature_ranking(spark, root, n)
     return ranking.join(F.broadcast(best), "model_name", "left_semi").orderBy("rank")
+
+
+def balanced_training_rows(spark: SparkSession, root: str, approximate: bool = False) -> DataFrame:
+    """Scaled training rows plus SMOTE rows of the minority label."""
+    from fraudlens.operators import resampling
+    scaled, _ = scaled_rows(spark, root)
+    train = scaled.where(F.col("split") == "train")
+    return resampling.smote(train.select(*CLEAN_COLUMNS, "label", "scaled"), "label", "scaled",
+                            approximate=approximate)
+
+
+def smote_rows(spark: SparkSession, root: str) -> DataFrame:
+    return balanced_training_rows(spark, root)
+
+
+def smote_rows_approximate(spark: SparkSession, root: str) -> DataFrame:
+    return balanced_training_rows(spark, root, approximate=True)
+
+
+def balanced_class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return profile.class_distribution(smote_rows(spark, root), "label")
+
+
+def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Class-balanced L2 logistic regression on all feature rows, standardized over them."""
+    from fraudlens.operators import models
+    fm, vocab = feature_rows(spark, root)
+    rows = materialize(fm.select("features", "label"))
+    scaler = scaling.fit_scaler(rows)
+    scaled = rows.select(scaler.scale(F.col("features")).alias("scaled"), "label")
+    model = models.train_logistic(scaled, "scaled")
+    return models.coefficient_table(spark, model, vocab.feature_names)

@@ -13,18 +13,22 @@ import re
 _HERE = os.path.dirname(__file__)
 
 
-def _read(name: str) -> str:
-    with open(os.path.join(_HERE, name), encoding="utf-8") as f:
-        return f.read()
-
-
-def reference_sql(name: str) -> str:
-    """The full SQL text of `name`.sql with its shared fragments in front."""
-    body = _read(f"{name}.sql")
+def _read(name: str, folder: str | None = None) -> str:
+    for d in ([folder] if folder else []) + [_HERE]:
+        path = os.path.join(d, name)
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as f:
+                return f.read()
+    raise FileNotFoundError(name)
+
+
+def reference_sql(name: str, folder: str | None = None) -> str:
+    """The full SQL text of `name`.sql (looked up in `folder` first) with its shared fragments in front."""
+    body = _read(f"{name}.sql", folder)
     m = re.match(r"--\s*with:\s*([\w, ]+)\n", body)
     if not m:
         return body
-    parts = [_read(f"_{p.strip()}.sql").strip() for p in m.group(1).split(",")]
+    parts = [_read(f"_{p.strip()}.sql", folder).strip() for p in m.group(1).split(",")]
     rest = body[m.end():].lstrip()
     if rest.upper().startswith("WITH "):
         return "WITH " + ",\n".join(parts) + ",\n" + rest[5:]

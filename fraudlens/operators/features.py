@@ -88,7 +88,7 @@ class Vocabulary:
         return out
 
     def dummy_columns(self) -> list[Column]:
-        return [(F.col(f"`{c}`") == F.lit(v)).cast("double") for c, v in self.levels]
+        return [F.when(F.col(f"`{c}`") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, v in self.levels]
 
     def feature_array(self) -> Column:
         numeric = [F.col(f"`{n}`").cast("double") for n in self.numeric]

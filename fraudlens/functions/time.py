@@ -9,9 +9,21 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 EPOCH = "1970-01-01 00:00:00"
 
 
+MICROS_PER_DAY = 24 * 3_600 * 1_000_000
+
+
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from calendar parts, which read a timestamp_ntz as stored, so the result
+    does not depend on the session time zone (timestamp differences on
+    timestamp_ntz go through it).
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * F.lit(MICROS_PER_DAY) + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
 
 
 def hour_of_day(ts: Column) -> Column:
@@ -26,7 +38,7 @@ def day_of_week(ts: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """(end - start) in seconds, keeping microsecond fractions; null when either is null."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(float(MICROS_PER_SECOND))
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(float(MICROS_PER_SECOND))
 
 
 def time_since_signup(signup: Column, purchase: Column) -> Column:

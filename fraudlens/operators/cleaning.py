@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from fraudlens import schemas
 from fraudlens.functions.text import strip_ws
-from fraudlens.operators.stats import column_medians, column_modes, null_safe_fill
+from fraudlens.operators.stats import (column_medians, column_modes, medians_from_counts, modes_from_counts,
+                                       null_safe_fill, value_counts)
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -100,10 +101,21 @@ def remove_duplicates(df: DataFrame) -> DataFrame:
 
 
 def fit_cleaning(raw: DataFrame, exact_median: bool = True) -> FillValues:
-    """Fit the fill values on stripped raw purchases (all rows, repeated rows counted)."""
+    """Fit the fill values on stripped raw purchases (all rows, repeated rows counted).
+
+    Both fits start from per-(column, value) counts, computed in one scan and one
+    shuffle; the counts (distinct values only) are cached for the two small reads.
+    """
     stripped = strip_strings(raw)
-    medians = column_medians(stripped, schemas.NUMERIC_FILL_COLUMNS, exact=exact_median)
-    modes = column_modes(stripped, schemas.TEXT_COLUMNS)
+    if not exact_median:
+        return FillValues(column_medians(stripped, schemas.NUMERIC_FILL_COLUMNS, exact=False),
+                          column_modes(stripped, schemas.TEXT_COLUMNS))
+    counts = value_counts(stripped, schemas.NUMERIC_FILL_COLUMNS, schemas.TEXT_COLUMNS).cache()
+    try:
+        medians = medians_from_counts(counts.where(F.col("num").isNotNull()), schemas.NUMERIC_FILL_COLUMNS)
+        modes = modes_from_counts(counts.where(F.col("text").isNotNull()), schemas.TEXT_COLUMNS)
+    finally:
+        counts.unpersist()
     return FillValues(medians=medians, modes=modes)
 
 

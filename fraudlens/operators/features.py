@@ -43,11 +43,16 @@ def trailing_count(df: DataFrame, window_micros: int, key_col: str = "user_id",
     or time matches nothing and gets 0. Row count and columns are kept.
     """
     micros = tf.epoch_micros(F.col(time_col))
-    base = df.withColumn("_t", micros).withColumn("_own", F.lit(True))
-    base = base.withColumn("_b", F.floor(F.col("_t") / F.lit(window_micros)))
-    copies = (base.where(F.col("_t").isNotNull() & F.col(key_col).isNotNull())
-              .select(F.col(key_col), "_t", (F.col("_b") + 1).alias("_b"), F.lit(False).alias("_own")))
-    both = base.unionByName(copies, allowMissingColumns=True)
+    bucket = F.floor(micros / F.lit(window_micros))
+    cols = df.columns
+    own = F.struct(*[F.col(f"`{c}`") for c in cols], micros.alias("_t"), bucket.alias("_b"),
+                   F.lit(True).alias("_own"))
+    copy = F.struct(*[F.col(f"`{c}`") if c == key_col else F.lit(None).cast(df.schema[c].dataType).alias(c)
+                      for c in cols], micros.alias("_t"), (bucket + 1).alias("_b"), F.lit(False).alias("_own"))
+    has_copy = micros.isNotNull() & F.col(key_col).isNotNull()
+    # One pass over the input: each row is emitted as itself and, when it has a key and a
+    # time, as a key-and-time-only copy in the next bucket (other columns null).
+    both = df.select(F.inline(F.filter(F.array(own, F.when(has_copy, copy)), lambda x: x.isNotNull())))
     frame = (Window.partitionBy(key_col, "_b").orderBy("_t")
              .rangeBetween(-window_micros, -1))
     counted = both.withColumn(
@@ -105,12 +110,15 @@ def fit_vocabulary(df: DataFrame, categorical: Sequence[str] = schemas.CATEGORIC
     present = [c for c in categorical if c in df.columns]
     pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"`{c}`").cast("string").alias("v"))
                       for c in present])
-    distinct = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct()
-    per_col = distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
-    too_wide = [r["k"] for r in per_col if r["n"] > MAX_LEVELS_PER_COLUMN]
-    if too_wide:
-        raise ValueError(f"too many levels to one-hot encode in {too_wide}")
-    found = distinct.collect()
+    distinct = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().cache()
+    try:
+        per_col = distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
+        too_wide = [r["k"] for r in per_col if r["n"] > MAX_LEVELS_PER_COLUMN]
+        if too_wide:
+            raise ValueError(f"too many levels to one-hot encode in {too_wide}")
+        found = distinct.collect()
+    finally:
+        distinct.unpersist()
     levels: list[tuple[str, str]] = []
     for c in present:
         vals = sorted(r["v"] for r in found if r["k"] == c)

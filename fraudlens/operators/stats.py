@@ -92,3 +92,41 @@ def null_safe_fill(col: str, value, cast: str | None = None) -> Column:
     if value is None:
         return c.alias(col)
     return F.coalesce(c, F.lit(value).cast(cast) if cast else F.lit(value)).alias(col)
+
+
+def value_counts(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """Rows per (column, non-null value) for numeric and text columns in one group-by.
+
+    Columns: column_name, num (double, numeric columns), text (string, text columns), cnt.
+    """
+    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("num"),
+                      F.lit(None).cast("string").alias("text")) for c in numeric]
+    items += [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
+                       F.col(f"`{c}`").cast("string").alias("text")) for c in text]
+    long = df.select(F.inline(F.array(*items))).where(F.col("num").isNotNull() | F.col("text").isNotNull())
+    return long.groupBy("column_name", "num", "text").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def medians_from_counts(counts: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """Exact medians from (column_name, num, cnt) rows: running sums find the middle ranks."""
+    by_col = Window.partitionBy("column_name")
+    running = by_col.orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("_hi", F.sum("cnt").over(running)).withColumn("_n", F.sum("cnt").over(by_col))
+              .withColumn("_lo", F.col("_hi") - F.col("cnt")))
+    r1, r2 = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+
+    def at(rank: Column) -> Column:
+        return F.when((F.col("_lo") <= rank) & (rank < F.col("_hi")), F.col("num"))
+
+    rows = (ranked.where(at(r1).isNotNull() | at(r2).isNotNull()).groupBy("column_name")
+            .agg(((F.max(at(r1)) + F.max(at(r2))) / 2).alias("median")).collect())
+    found = {r["column_name"]: r["median"] for r in rows}
+    return {c: found.get(c) for c in columns}
+
+
+def modes_from_counts(counts: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
+    """Most frequent text per column from (column_name, text, cnt) rows; ties to the smallest."""
+    best = counts.groupBy("column_name").agg(
+        F.min(F.struct((-F.col("cnt")).alias("neg"), F.col("text"))).alias("best")).collect()
+    found = {r["column_name"]: r["best"]["text"] for r in best}
+    return {c: found.get(c) for c in columns}

@@ -16,8 +16,13 @@ FEATURE_MATRIX_COLUMNS = CLEAN_COLUMNS + ["country", "label", "features"]
 
 
 def feature_rows(spark: SparkSession, root: str) -> tuple[DataFrame, features.Vocabulary]:
-    """Enriched rows with label, feature array and the numeric feature columns."""
-    return features.feature_matrix(enriched(spark, root))
+    """Enriched rows with label, feature array and the numeric feature columns.
+
+    The rows are checkpointed: every consumer reads them more than once (fits,
+    quantiles, medians and the final pass), and scoring on top is a projection.
+    """
+    fm, vocab = features.feature_matrix(enriched(spark, root))
+    return materialize(fm), vocab
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +61,7 @@ def sampled_purchases(spark: SparkSession, root: str, n: int = 5000, seed: int =
 
 
 def split_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Feature rows with their split; the rows are checkpointed once, as the split reads them twice."""
     fm, _ = feature_rows(spark, root)
     return sampling.stratified_split(fm.select(*FEATURE_MATRIX_COLUMNS), "label", 0.2, seed)
 
@@ -75,8 +81,9 @@ def training_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -
 
 def scaled_rows(spark: SparkSession, root: str) -> tuple[DataFrame, scaling.Scaler]:
     """Split rows scaled with training statistics; the split is checkpointed once."""
-    split = materialize(split_rows(spark, root))
-    out, scaler = scaling.standard_scale(split)
+    fm, vocab = feature_rows(spark, root)
+    split = materialize(sampling.stratified_split(fm.select(*FEATURE_MATRIX_COLUMNS), "label", 0.2, 42))
+    out, scaler = scaling.standard_scale(split, width=len(vocab.feature_names))
     return out.select(*CLEAN_COLUMNS, "split", "label", "scaled"), scaler
 
 
@@ -226,7 +233,7 @@ def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Class-balanced L2 logistic regression on all feature rows, standardized over them."""
     from fraudlens.operators import models
     fm, vocab = feature_rows(spark, root)
-    rows = materialize(fm.select("features", "label"))
+    rows = fm.select("features", "label")
     scaler = scaling.fit_scaler(rows)
     scaled = rows.select(scaler.scale(F.col("features")).alias("scaled"), "label")
     model = models.train_logistic(scaled, "scaled")

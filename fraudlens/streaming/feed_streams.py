@@ -167,7 +167,7 @@ class FeedStreams:
         start = tf.floor_to(F.col("purchase_time"), tf.MICROS_PER_HOUR)
         windowed = lines.withColumn("window_start", start).withColumn(
             "window_end", F.timestamp_add("HOUR", F.lit(1), F.col("window_start")))
-        late_micros = F.timestamp_diff("MICROSECOND", F.col("window_end"), F.col("received_at"))
+        late_micros = tf.epoch_micros(F.col("received_at")) - tf.epoch_micros(F.col("window_end"))
         late = late_micros > LATE_AFTER_MICROS
         self._to_files(windowed.where(late), "late_lines")
         lines = self._dedup()

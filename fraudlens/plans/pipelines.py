@@ -16,6 +16,7 @@ rows, as the reference pipeline does; this is a known optimism in its estimate.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -47,14 +48,42 @@ def _mark_done(spark: SparkSession, path: str) -> None:
         os.path.join(path, "DONE"))
 
 
-def pipeline_dir(spark: SparkSession, root: str) -> str:
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "pipelines", key)
+def _fingerprint(spark: SparkSession, root: str, tables=("purchases", "ip_ranges")) -> list:
+    """Sizes and modification times of the input files (file-system metadata only)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for t in tables:
+        p = jvm.org.apache.hadoop.fs.Path(os.path.join(root, f"{t}.parquet"))
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            out.append((t, None))
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            f = files.next()
+            entries.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+        out.append((t, sorted(entries)))
+    return out
+
+
+def stage_dir(spark: SparkSession, root: str, stage: str, params: dict) -> str:
+    """Folder of one stage's outputs, keyed by the input files and every parameter of the stage,
+    so stored results are reused only for the same inputs and settings."""
+    key_src = json.dumps({"root": os.path.abspath(root), "files": _fingerprint(spark, root), "params": params},
+                         sort_keys=True, default=str)
+    key = hashlib.sha1(key_src.encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "pipelines", f"{stage}-{key}")
 
 
 # preprocessing -----------------------------------------------------------------------------
+def _pre_params(seed: int = 42, test_size: float = 0.2) -> dict:
+    return {"seed": seed, "test_size": test_size, "k": 5}
+
+
 def run_preprocess(spark: SparkSession, root: str, seed: int = 42, test_size: float = 0.2) -> str:
-    out = os.path.join(pipeline_dir(spark, root), "preprocess")
+    out = stage_dir(spark, root, "preprocess", _pre_params(seed, test_size))
     if _exists(spark, os.path.join(out, "DONE")):
         return out
     t = Tables(spark, root)
@@ -113,10 +142,17 @@ def _fit_all(jobs: list) -> list:
         return [f.result() for f in futures]
 
 
+def _train_params(k: int = 5, seed: int = 42, cv_models=MODEL_NAMES, **gbt_params) -> dict:
+    gbt = dict(models.GBT_DEFAULTS)
+    gbt.update(gbt_params)
+    return {"pre": _pre_params(seed), "k": k, "seed": seed, "cv_models": list(cv_models), "gbt": gbt,
+            "logistic": {"max_iter": 1000, "tol": 1e-10}}
+
+
 def run_training(spark: SparkSession, root: str, k: int = 5, seed: int = 42, cv_models=MODEL_NAMES,
                  **gbt_params) -> str:
-    pre = run_preprocess(spark, root)
-    out = os.path.join(pipeline_dir(spark, root), "training")
+    pre = run_preprocess(spark, root, seed)
+    out = stage_dir(spark, root, "training", _train_params(k, seed, cv_models, **gbt_params))
     if _exists(spark, os.path.join(out, "DONE")):
         return out
     balanced = spark.read.parquet(os.path.join(pre, "balanced")).select("scaled", "label").cache()
@@ -187,8 +223,7 @@ def cross_validation(spark: SparkSession, root: str) -> DataFrame:
 def boosted_tree_table(spark: SparkSession, root: str) -> DataFrame:
     """Per tree of the fitted boosted model: weight, nodes, leaves and depth reached."""
     out = run_training(spark, root)
-    nodes = models.tree_nodes(load_model(out, "boosted_trees"), spark,
-                              os.path.join(pipeline_dir(spark, root), "training", "tree_dump"))
+    nodes = models.tree_nodes(load_model(out, "boosted_trees"), spark, os.path.join(out, "tree_dump"))
     return nodes.groupBy("tree").agg(
         F.first("weight").alias("weight"), F.count(F.lit(1)).alias("nodes"),
         F.count_if(F.col("left") < 0).alias("leaves")).orderBy("tree")
@@ -197,8 +232,7 @@ def boosted_tree_table(spark: SparkSession, root: str) -> DataFrame:
 def gain_ranking(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
     out = run_training(spark, root)
     pre = run_preprocess(spark, root)
-    nodes = models.tree_nodes(load_model(out, "boosted_trees"), spark,
-                              os.path.join(pipeline_dir(spark, root), "training", "tree_dump"))
+    nodes = models.tree_nodes(load_model(out, "boosted_trees"), spark, os.path.join(out, "tree_dump"))
     return models.gain_importance(nodes, feature_names(spark, pre), top_n)
 
 
@@ -216,6 +250,10 @@ def tree_attributions(spark: SparkSession, model, rows: DataFrame, names: list[s
         T.StructField("base_value", T.DoubleType()), T.StructField("log_odds", T.DoubleType()),
         T.StructField("shap", T.ArrayType(T.DoubleType()))])
 
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+
     def explain_batches(batches):
         e = ens.value
         for pdf in batches:
@@ -258,7 +296,7 @@ def hold_out_shap_values(spark: SparkSession, root: str) -> DataFrame:
 def run_explanation(spark: SparkSession, root: str, top_n: int = 5) -> str:
     pre = run_preprocess(spark, root)
     train_dir = run_training(spark, root)
-    out = os.path.join(pipeline_dir(spark, root), "explanation")
+    out = stage_dir(spark, root, "explanation", {"train": _train_params(), "top_n": top_n})
     if _exists(spark, os.path.join(out, "DONE")):
         return out
     names = feature_names(spark, pre)

@@ -52,11 +52,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Cut a DataFrame's lineage with a reliable checkpoint in the shared work folder.
+def materialize(df, name: str = "stage"):
+    """Cut a DataFrame's lineage by writing it as a Parquet table in the shared work folder.
 
-    Used where one result feeds several jobs (fits, counts and the final write), so
-    the upstream plan runs once and a lost executor recomputes from the checkpoint.
+    Used where one result feeds several jobs (fits, counts and the final write): the
+    upstream plan runs once, and a lost executor re-reads the table instead of
+    recomputing the plan. (An eager RDD checkpoint would run the plan twice, once to
+    count and once to write.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -49,6 +49,19 @@ def load_ip_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A fact table stored as one large row group scans as one task, which would run all
+    narrow work before the first shuffle serially. Inputs that already scan as many
+    partitions (any large table) are returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """The input tables of one folder, each read with its schema."""
 
@@ -57,10 +70,10 @@ class Tables:
         self.root = root
 
     def purchases(self) -> DataFrame:
-        return read_purchases(self.spark, table_path(self.root, "purchases"))
+        return spread(read_purchases(self.spark, table_path(self.root, "purchases")))
 
     def purchase_feed(self) -> DataFrame:
-        return read_purchase_feed(self.spark, table_path(self.root, "purchase_feed"))
+        return spread(read_purchase_feed(self.spark, table_path(self.root, "purchase_feed")))
 
     def ip_ranges(self) -> DataFrame:
         return read_ip_ranges(self.spark, table_path(self.root, "ip_ranges"))

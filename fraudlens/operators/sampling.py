@@ -5,7 +5,8 @@ stream, so a row's draw is the same under any partitioning and on task retries.
 Ranks within a class are computed in two phases: the hash's top bits cut each
 class into ordered buckets, per-bucket totals (a tiny table) give each bucket's
 starting offset, and only then is a row_number taken inside each (class, bucket).
-No window ever spans a whole class.
+No window ever spans a whole class: the number of buckets is sized from the class
+counts so a bucket holds about a million rows.
 """
 
 from __future__ import annotations
@@ -33,6 +34,17 @@ def sample_rows(df: DataFrame, n: int = 5000, seed: int = 42) -> DataFrame:
             .orderBy("_h", *[F.col(f"`{c}`") for c in cols]).limit(n).drop("_h"))
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_bits_for(largest_group: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash bits so that a group's largest bucket holds about `rows_per_bucket` rows (8 to 30 bits)."""
+    bits = 8
+    while bits < 30 and (largest_group >> bits) > rows_per_bucket:
+        bits += 1
+    return bits
+
+
 def largest_remainder(counts: dict, total: int) -> dict:
     """Share `total` among groups in proportion to `counts` by largest remainder."""
     n = sum(counts.values())
@@ -47,10 +59,15 @@ def largest_remainder(counts: dict, total: int) -> dict:
     return out
 
 
-def ranked_within(df: DataFrame, group_col: str, seed: int, bucket_bits: int = 12,
+def ranked_within(df: DataFrame, group_col: str, seed: int, bucket_bits: int | None = None,
                   rank_col: str = "_rank") -> DataFrame:
-    """0-based rank of each row within its group, by (seeded hash, row), in two phases."""
+    """0-based rank of each row within its group, by (seeded hash, row), in two phases.
+
+    Without `bucket_bits`, the bucket count is sized from the largest group.
+    """
     cols = [c for c in df.columns]
+    if bucket_bits is None:
+        bucket_bits = bucket_bits_for(max(class_counts(df, group_col).values(), default=0))
     h = row_hash(cols, seed)
     keyed = df.withColumn("_h", h).withColumn("_bkt", F.shiftright("_h", 64 - bucket_bits))
     totals = keyed.groupBy(group_col, "_bkt").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -68,7 +85,7 @@ def class_counts(df: DataFrame, label_col: str) -> dict:
 
 
 def stratified_split(df: DataFrame, label_col: str = "label", test_size: float = 0.2,
-                     seed: int = 42, split_col: str = "split", bucket_bits: int = 12) -> DataFrame:
+                     seed: int = 42, split_col: str = "split", bucket_bits: int | None = None) -> DataFrame:
     """80/20 split keeping class shares: ceil(test_size * n) test rows by largest remainder.
 
     Only the class counts reach the driver. Rows in a bucket wholly below or above a
@@ -78,6 +95,8 @@ def stratified_split(df: DataFrame, label_col: str = "label", test_size: float =
     counts = class_counts(df, label_col)
     n = sum(counts.values())
     quotas = largest_remainder(counts, math.ceil(test_size * n))
+    if bucket_bits is None:
+        bucket_bits = bucket_bits_for(max(counts.values(), default=0))
     spark = df.sparkSession
     cols = df.columns
     keyed = df.withColumn("_h", row_hash(cols, seed)).withColumn("_bkt", F.shiftright("_h", 64 - bucket_bits))
@@ -102,7 +121,7 @@ def stratified_split(df: DataFrame, label_col: str = "label", test_size: float =
 
 
 def stratified_folds(df: DataFrame, label_col: str = "label", k: int = 5, seed: int = 42,
-                     fold_col: str = "fold", bucket_bits: int = 12) -> DataFrame:
+                     fold_col: str = "fold", bucket_bits: int | None = None) -> DataFrame:
     """Fold = rank within class modulo k, so fold sizes per class differ by at most one."""
     ranked = ranked_within(df, label_col, seed, bucket_bits)
     return ranked.withColumn(fold_col, (F.col("_rank") % k).cast("int")).drop("_rank")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators import metrics
 from fraudlens.session import fresh_dir
 
-# Boosting defaults, as the reference pipeline configures its trees.
+# Boosting defaults: 500 trees of depth 6, rate 0.05, at least 20 rows per leaf, 80 % of features.
 GBT_DEFAULTS = {"maxIter": 500, "maxDepth": 6, "stepSize": 0.05, "minInstancesPerNode": 20,
                 "featureSubsetStrategy": "0.8", "subsamplingRate": 1.0, "maxBins": 64}
 

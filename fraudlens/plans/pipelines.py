@@ -10,7 +10,7 @@ explanation: stored best model and hold-out rows -> cases, attributions and the
 Each stage writes under <spark.checkpoint.dir>/pipelines/<key of the input folder>
 and marks completion with a DONE marker; a later stage runs the earlier ones only
 when their marker is missing. The choice of the best model is made on the hold-out
-rows, as the reference pipeline does; this is a known optimism in its estimate.
+rows by design, so the reported hold-out score of the winner is optimistic.
 """
 
 from __future__ import annotations

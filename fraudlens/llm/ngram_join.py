@@ -117,42 +117,61 @@ def _sketches(frames: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
 class PrefixTree:
     """Sorted sets stored by common prefixes.
 
-    In sorted order each set shares its first items with the one before; the tree's nodes are
-    these shared prefixes. `links` walks the sets in that order and goes back to the overlap at
-    the branching point, so that it counts a shared prefix once.
+    In sorted order each set shares its first items with the one before. Its node holds only the
+    items after these, and hangs from the node that holds the last shared item.
     """
 
     def __init__(self, sets: list[np.ndarray]):
         self.order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
-        self.sets = [sets[i] for i in self.order]
-        self.shared = [0]
-        for a, b in zip(self.sets, self.sets[1:], strict=False):
-            k = min(len(a), len(b))
-            differ = np.flatnonzero(a[:k] != b[:k])
-            self.shared.append(int(differ[0]) if len(differ) else k)
+        self.sizes = [len(sets[i]) for i in self.order]
+        self.shared, self.parents, parts, path = [], [], [], []
+        before = np.zeros(0, np.uint64)
+        for place, own in enumerate(sets[i] for i in self.order):
+            k = min(len(before), len(own))
+            differ = np.flatnonzero(before[:k] != own[:k])
+            shared = int(differ[0]) if len(differ) else k
+            while path and self.shared[path[-1]] >= shared:
+                path.pop()
+            self.parents.append(path[-1] if path else -1)
+            self.shared.append(shared)
+            path.append(place)
+            parts.append(own[shared:])
+            before = own
+        items = np.concatenate(parts)
+        self.by_item = np.argsort(items, kind="stable")
+        self.items = items[self.by_item]
+        ends = np.cumsum([len(p) for p in parts])
+        self.starts, self.ends = ends - [len(p) for p in parts], ends
+        above, shared = np.array(self.parents), np.array(self.shared)
+        self.from_ = self.starts[above]
+        self.branch = np.where(above < 0, self.from_, self.from_ + shared - shared[above])
 
     def links(self, query: np.ndarray, percent: int) -> list[int]:
         """Places (in the list given) of the sets whose similarity with `query` is high enough.
 
-        A linked set has at most `most` items that the query lacks. A prefix with more of them
-        rules out all sets below it.
+        The items of a shared prefix are counted once. A linked set has at most `most` items that
+        the query lacks; a prefix with more of them rules out the sets below it.
         """
+        first, last = np.searchsorted(self.items, query, "left"), np.searchsorted(self.items, query, "right")
+        counts = last - first
+        total = int(counts.sum())
+        if not total:
+            return []
+        hit = np.zeros(len(self.items) + 1, np.int32)
+        hit[self.by_item[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(total)] + 1] = 1
+        hits = np.cumsum(hit)
+        above = (hits[self.branch] - hits[self.from_]).tolist()
+        own = (hits[self.ends] - hits[self.starts]).tolist()
         most = len(query) * (100 - percent) // percent
-        found, overlaps, cut = [], np.zeros(1, np.int64), None
-        for place, (own, shared) in enumerate(zip(self.sets, self.shared, strict=True)):
-            if cut is not None and shared >= cut:
-                continue
-            known = min(shared, len(overlaps) - 1)
-            rest = own[known:]
-            hits = query[np.minimum(np.searchsorted(query, rest), len(query) - 1)] == rest
-            overlaps = np.concatenate((overlaps[:known + 1], overlaps[known] + np.cumsum(hits)))
-            cut = int(np.searchsorted(np.arange(len(overlaps)) - overlaps, most, "right"))
-            if cut < len(overlaps):
-                overlaps = overlaps[:cut + 1]
-                continue
-            cut, both = None, int(overlaps[-1])
-            if 100 * both >= percent * (len(own) + len(query) - both):
-                found.append(self.order[place])
+        found, known = [], [0] * len(own)
+        for i, (parent, shared, size) in enumerate(zip(self.parents, self.shared, self.sizes, strict=True)):
+            if parent >= 0:
+                known[i] = known[parent] + above[i]
+                if shared - known[i] > most:
+                    continue
+            both = known[i] + own[i]
+            if 100 * both >= percent * (size + len(query) - both):
+                found.append(self.order[i])
         return found
 
 

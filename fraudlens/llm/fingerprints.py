@@ -9,35 +9,15 @@ weights divided by the sum of the larger ones.
 
 from __future__ import annotations
 
-import math
-from functools import lru_cache
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.llm.common import let
 
-#: Gamma values are drawn from so many quantiles of their distribution.
-QUANTILES = 4096
+#: Hexadecimal digits of a slot.
 SLOT_HEX = 4
 
 
-@lru_cache(maxsize=1)
-def gamma_quantiles() -> tuple[float, ...]:
-    """Quantiles of the gamma distribution with shape 2 and scale 1, by Newton steps on 1 - (1 + x) exp(-x)."""
-    out, x = [], 0.01
-    for k in range(QUANTILES):
-        p = (k + 0.5) / QUANTILES
-        for _ in range(60):
-            step = (1 - (1 + x) * math.exp(-x) - p) / (x * math.exp(-x))
-            x = max(x - step, x / 2)
-            if abs(step) < 1e-13 * x:
-                break
-        out.append(x)
-    return tuple(out)
-
-
 def weighted_words(text: Column) -> Column:
     """Array of structs: hash `h` of each distinct word of a text and log `w` of its count."""
     hashes = F.sort_array(F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
@@ -46,13 +26,17 @@ def weighted_words(text: Column) -> Column:
         F.get(s, i).alias("h"), F.log((F.coalesce(F.get(f, k + 1), F.size(s)) - i).cast("double")).alias("w")))))
 
 
-def _sample(slot: int, quantiles: Column, logs: Column) -> Column:
-    """Log of a word's sample value for one slot, from columns h and w."""
+def _sample(slot: int) -> Column:
+    """Log of a word's sample value for one slot, from columns h and w.
+
+    A gamma value of shape 2 is the sum of two exponential ones, so minus the log of a product of
+    two uniform numbers. The hash gives twelve bits to each uniform number and sixteen to the last.
+    """
     bits = F.xxhash64("h", F.lit(slot))
-    pick = lambda values, shift: F.get(values, F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(QUANTILES - 1)).cast("int"))
-    r, log_c = pick(quantiles, 0), pick(logs, 12)
-    beta = F.shiftrightunsigned(bits, 24) / F.lit(2.0 ** 40)
-    return log_c - r * (F.floor(F.col("w") / r + beta) - beta + 1)
+    uniform = lambda shift: (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(4095)) + F.lit(0.5)) / F.lit(4096.0)
+    r, c = -F.log(uniform(0) * uniform(12)), -F.log(uniform(24) * uniform(36))
+    beta = F.shiftrightunsigned(bits, 48) / F.lit(65536.0)
+    return F.log(c) - r * (F.floor(F.col("w") / r + beta) - beta + 1)
 
 
 def fingerprints(documents: DataFrame, slots: int = 64) -> DataFrame:
@@ -63,8 +47,7 @@ def fingerprints(documents: DataFrame, slots: int = 64) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     words = documents.select(text_hash(F.col("text")).alias("text_hash"), F.explode(weighted_words(text)).alias("x")).select("text_hash", "x.h", "x.w")
-    quantiles, logs = F.lit(np.array(gamma_quantiles())), F.lit(np.log(gamma_quantiles()))  # each one literal
-    least = words.groupBy("text_hash").agg(*[F.min(_sample(k, quantiles, logs)).alias(f"s{k}") for k in range(slots)])
+    least = words.groupBy("text_hash").agg(*[F.min(_sample(k)).alias(f"s{k}") for k in range(slots)])
     digits = [F.lpad(F.hex(F.xxhash64(f"s{k}").bitwiseAND(F.lit(16 ** SLOT_HEX - 1))), SLOT_HEX, "0") for k in range(slots)]
     return least.select("text_hash", F.concat(*digits).alias("fingerprint"))
 

@@ -17,7 +17,7 @@ from fraudlens.operators.stats import long_form
 
 
 def quality_profile(raw: DataFrame, enriched: DataFrame, approximate: bool = False,
-                    rsd: float = 0.02) -> DataFrame:
+                    rsd: float = 0.005) -> DataFrame:
     """Per column: type, null and distinct counts; plus row, duplicate and country totals.
 
     Distinct counts are exact (a distributed distinct on (column, value)) unless

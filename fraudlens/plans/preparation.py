@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens import schemas
 from fraudlens.functions import time as tf
 from fraudlens.functions.ip import ip_to_int
 from fraudlens.operators import cleaning, features, geo, profile
@@ -138,5 +137,3 @@ def typed_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
 def card_transactions(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).card_txns()
 
-
-_ = schemas

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -35,16 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     on a cluster the setting is required, since a machine-local folder would not be
     visible to the executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(os.path.join(root, "rdd"))
+        return root
+    if context.getCheckpointDir() is None:
+        master = context.master or ""
+        if not re.match(r"local(\[|$)", master):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder")
-        root = tempfile.mkdtemp(prefix="fraudlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fraudlens-"))
+    return context.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -1,8 +1,7 @@
-"""Readers of the input tables with explicit schemas.
+"""Readers of the input tables.
 
-Parquet tables are read with their declared schema so that a changed or extra
-column in the files is caught at scan time, and Catalyst can prune columns and
-push filters into the scan.
+Tables with declared columns are read with these alone; further columns in the files are
+ignored. Card transactions are read as they are.
 """
 
 from __future__ import annotations
@@ -33,7 +32,8 @@ def read_ip_ranges(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_card_txns(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.CARD_TXNS).parquet(path)
+    """Card transactions with every column that the files hold, under its own name and type."""
+    return spark.read.parquet(path)
 
 
 def read_model_coefficients(spark: SparkSession, path: str) -> DataFrame:
@@ -49,19 +49,6 @@ def load_ip_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A fact table stored as one large row group scans as one task, which would run all
-    narrow work before the first shuffle serially. Inputs that already scan as many
-    partitions (any large table) are returned unchanged, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """The input tables of one folder, each read with its schema."""
 
@@ -70,10 +57,10 @@ class Tables:
         self.root = root
 
     def purchases(self) -> DataFrame:
-        return spread(read_purchases(self.spark, table_path(self.root, "purchases")))
+        return read_purchases(self.spark, table_path(self.root, "purchases"))
 
     def purchase_feed(self) -> DataFrame:
-        return spread(read_purchase_feed(self.spark, table_path(self.root, "purchase_feed")))
+        return read_purchase_feed(self.spark, table_path(self.root, "purchase_feed"))
 
     def ip_ranges(self) -> DataFrame:
         return read_ip_ranges(self.spark, table_path(self.root, "ip_ranges"))

@@ -1,17 +1,14 @@
 import os
-import tempfile
 
 import pytest
 
-from fraudlens.session import CHECKPOINT_CONF, build_session
+from fraudlens.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="fraudlens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="fraudlens-tests-"))
     yield session
 
 

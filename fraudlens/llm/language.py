@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Scores of unseen words that a worker keeps before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 @dataclass

@@ -17,6 +17,7 @@ from heapq import heappop, heappush
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 #: Encodings of words that a worker gathers before it lets those go that it has not used since the last time.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: A word with the spaces before it; no piece goes beyond one.
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: First of 256 private characters that stand for bytes while text is put together.
@@ -192,7 +193,7 @@ def encoded(text: Column, model_name: str) -> Column:
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         model = load_model(SparkFiles.get(model_name))
-        return pd.Series([[*model.encode(t or ""), model.end_id] for t in texts], dtype=object)
+        return pd.Series([np.array([*model.encode(t or ""), model.end_id], np.int32) for t in texts], dtype=object)
 
     return ids(text)
 

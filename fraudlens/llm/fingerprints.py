@@ -27,34 +27,31 @@ def weighted_words(text: Column) -> Column:
 
 
 def _sample(slot: int) -> Column:
-    """Log of a word's sample value for one slot, from columns h and w.
+    """Log of a word's sample value for one slot, from columns _h and _w.
 
     A gamma value of shape 2 is the sum of two exponential ones, so minus the log of a product of
     two uniform numbers. The hash gives twelve bits to each uniform number and sixteen to the last.
     """
-    bits = F.xxhash64("h", F.lit(slot))
+    bits = F.xxhash64("_h", F.lit(slot))
     uniform = lambda shift: (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(4095)) + F.lit(0.5)) / F.lit(4096.0)
     r, c = -F.log(uniform(0) * uniform(12)), -F.log(uniform(24) * uniform(36))
     beta = F.shiftrightunsigned(bits, 48) / F.lit(65536.0)
-    return F.log(c) - r * (F.floor(F.col("w") / r + beta) - beta + 1)
+    return F.log(c) - r * (F.floor(F.col("_w") / r + beta) - beta + 1)
 
 
 def fingerprints(documents: DataFrame, slots: int = 64) -> DataFrame:
-    """Fingerprint of each distinct text of `documents` (text): text_hash and fingerprint.
+    """The other columns of `documents` (text, ...) with the `fingerprint` of the text.
 
     A fingerprint has four hexadecimal digits per slot. Null counts as empty; all texts without
-    words have one fingerprint. Use `text_hash` to find a document's fingerprint.
+    words have one fingerprint. Rows equal in all columns give one row, so a column with a key
+    keeps them apart. Rows that are already partitioned by some of their columns are not moved.
     """
-    text = F.coalesce("text", F.lit(""))
-    words = documents.select(text_hash(F.col("text")).alias("text_hash"), F.explode(weighted_words(text)).alias("x")).select("text_hash", "x.h", "x.w")
-    least = words.groupBy("text_hash").agg(*[F.min(_sample(k)).alias(f"s{k}") for k in range(slots)])
-    digits = [F.lpad(F.hex(F.xxhash64(f"s{k}").bitwiseAND(F.lit(16 ** SLOT_HEX - 1))), SLOT_HEX, "0") for k in range(slots)]
-    return least.select("text_hash", F.concat(*digits).alias("fingerprint"))
-
-
-def text_hash(text: Column) -> Column:
-    """Key by which `fingerprints` knows a text."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+    kept = [c for c in documents.columns if c not in ("text", "fingerprint")]
+    words = documents.select(*kept, F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"), F.explode(weighted_words(F.coalesce("text", F.lit("")))).alias("_x"))
+    least = (words.select(*kept, "_text", F.col("_x.h").alias("_h"), F.col("_x.w").alias("_w"))
+             .groupBy(*kept, "_text").agg(*[F.min(_sample(k)).alias(f"_s{k}") for k in range(slots)]))
+    digits = [F.lpad(F.hex(F.xxhash64(f"_s{k}").bitwiseAND(F.lit(16 ** SLOT_HEX - 1))), SLOT_HEX, "0") for k in range(slots)]
+    return least.select(*kept, F.concat(*digits).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

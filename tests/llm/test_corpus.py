@@ -100,13 +100,13 @@ def test_pieces_equal_the_library():
 
 def test_fingerprints_estimate_weighted_similarity(spark):
     a, b = [f"w{i % 90}" for i in range(200)], [f"w{i % 90 + 30}" for i in range(200)]
-    known = fingerprints.fingerprints(frame(spark, [(1, " ".join(a), "", ""), (2, " ".join(b), "", ""), *ODD]), slots=256)
-    rows = {r["text_hash"]: r["fingerprint"] for r in known.collect()}
-    key = lambda t: spark.range(1).select(fingerprints.text_hash(F.lit(t))).first()[0]
-    got = spark.range(1).select(fingerprints.likeness(F.lit(rows[key(" ".join(a))]), F.lit(rows[key(" ".join(b))]))).first()[0]
+    known = fingerprints.fingerprints(frame(spark, [(1, " ".join(a), "", ""), (2, " ".join(b), "", ""), *((i and i + 10, *x) for i, *x in ODD)]).select("doc_id", "text"), slots=256)
+    rows = {r["doc_id"]: r["fingerprint"] for r in known.collect()}
+    got = spark.range(1).select(fingerprints.likeness(F.lit(rows[1]), F.lit(rows[2]))).first()[0]
     words = {*a, *b}
     want = sum(min(a.count(w), b.count(w)) for w in words) / sum(max(a.count(w), b.count(w)) for w in words)
-    assert abs(got - want) < 0.13 and len(rows) == 6
+    assert abs(got - want) < 0.13
+    assert rows.keys() == {1, 2, 11, 12, None, 13, 14} and rows[11] == rows[12]
 
 
 def test_page_text_without_furniture(spark):

@@ -16,6 +16,8 @@ from fraudlens.llm.common import let
 
 #: Hexadecimal digits of a slot.
 SLOT_HEX = 4
+#: Slots that one aggregation computes side by side. With more, its generated method outgrows the JIT compiler.
+SIDE_BY_SIDE = 8
 
 
 def weighted_words(text: Column) -> Column:
@@ -26,13 +28,13 @@ def weighted_words(text: Column) -> Column:
         F.get(s, i).alias("h"), F.log((F.coalesce(F.get(f, k + 1), F.size(s)) - i).cast("double")).alias("w")))))
 
 
-def _sample(slot: int) -> Column:
+def _sample(slot: Column) -> Column:
     """Log of a word's sample value for one slot, from columns _h and _w.
 
     A gamma value of shape 2 is the sum of two exponential ones, so minus the log of a product of
     two uniform numbers. The hash gives twelve bits to each uniform number and sixteen to the last.
     """
-    bits = F.xxhash64("_h", F.lit(slot))
+    bits = F.xxhash64("_h", slot)
     uniform = lambda shift: (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(4095)) + F.lit(0.5)) / F.lit(4096.0)
     r, c = -F.log(uniform(0) * uniform(12)), -F.log(uniform(24) * uniform(36))
     beta = F.shiftrightunsigned(bits, 48) / F.lit(65536.0)
@@ -48,10 +50,13 @@ def fingerprints(documents: DataFrame, slots: int = 64) -> DataFrame:
     """
     kept = [c for c in documents.columns if c not in ("text", "fingerprint")]
     words = documents.select(*kept, F.xxhash64(F.coalesce("text", F.lit(""))).alias("_text"), F.explode(weighted_words(F.coalesce("text", F.lit("")))).alias("_x"))
-    least = (words.select(*kept, "_text", F.col("_x.h").alias("_h"), F.col("_x.w").alias("_w"))
-             .groupBy(*kept, "_text").agg(*[F.min(_sample(k)).alias(f"_s{k}") for k in range(slots)]))
-    digits = [F.lpad(F.hex(F.xxhash64(f"_s{k}").bitwiseAND(F.lit(16 ** SLOT_HEX - 1))), SLOT_HEX, "0") for k in range(slots)]
-    return least.select(*kept, F.concat(*digits).alias("fingerprint"))
+    parts = -(-slots // SIDE_BY_SIDE)
+    least = (words.select(*kept, "_text", F.col("_x.h").alias("_h"), F.col("_x.w").alias("_w"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+             .groupBy(*kept, "_text", "_part").agg(*[F.min(_sample(F.col("_part") * SIDE_BY_SIDE + k)).alias(f"_s{k}") for k in range(SIDE_BY_SIDE)]))
+    digits = [F.lpad(F.hex(F.xxhash64(f"_s{k}").bitwiseAND(F.lit(16 ** SLOT_HEX - 1))), SLOT_HEX, "0") for k in range(SIDE_BY_SIDE)]
+    whole = F.concat(*[F.max(F.when(F.col("_part") == p, F.col("_digits"))) for p in range(parts)])
+    return (least.select(*kept, "_text", "_part", F.concat(*digits).alias("_digits")).groupBy(*kept, "_text")
+            .agg(F.substring(whole, 1, slots * SLOT_HEX).alias("fingerprint")).drop("_text"))
 
 
 def likeness(a: Column, b: Column) -> Column:

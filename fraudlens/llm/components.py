@@ -21,8 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The table never grows and ends as stars around each component's smallest node, after a
     number of steps logarithmic in the graph's size. Self-loops are allowed and keep a node.
     """
-    loops = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    now = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    now = edges.where("a <> b")
     before = None
     while (seen := _signature(now)) != before:
         before = seen
@@ -33,5 +34,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         now = cut_lineage(small.select("a", F.col("m").alias("b"))
                           .union(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
-    return (loops.join(now.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
+    return (nodes.join(now.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -40,8 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    name = pieces.shared_model(spark, queries.piece_model_path())
-    ids = docs.select("doc_id", "lang", "source", pieces.encoded(F.col("text"), name).alias("ids"))
+    ids = pieces.encode_documents(docs.select("doc_id", "lang", "source", "text"), queries.piece_model_path())
     return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

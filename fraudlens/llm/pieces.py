@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -19,15 +19,19 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 NORMAL, BYTE = 1, 6
 #: Encodings of words that a worker gathers before it lets those go that it has not used since the last time.
 REMEMBERED = 150_000
+#: Encoded documents that leave a task together.
+ROWS_OUT = 256
 #: A word with the spaces before it; no piece goes beyond one.
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: First of 256 private characters that stand for bytes while text is put together.
@@ -188,14 +192,28 @@ def shared_model(spark: SparkSession, path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def encoded(text: Column, model_name: str) -> Column:
-    """Array of the ids of each text, the end id last; null counts as empty."""
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        model = load_model(SparkFiles.get(model_name))
-        return pd.Series([np.array([*model.encode(t or ""), model.end_id], np.int32) for t in texts], dtype=object)
+def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
+    """The other columns of `documents` (text, ...) with `ids`, the piece ids of the text, the end id last.
 
-    return ids(text)
+    A null or empty text has the end id only; a column `ids` is replaced. Results leave a task in
+    batches of a few rows, so that it never holds the ids of a whole input batch.
+    """
+    name = shared_model(documents.sparkSession, model_path)
+    kept = documents.drop("text", "ids")
+    columns = kept.columns
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_model(SparkFiles.get(name))
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(start, ROWS_OUT)
+                ids = [np.array([*model.encode(t.as_py() or ""), model.end_id], np.int32) for t in part.column("_text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), lists], [*columns, "ids"])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return documents.select(*columns, F.col("text").alias("_text")).mapInArrow(encode, schema)
 
 
 def round_trip(documents: DataFrame, model_path: str) -> DataFrame:

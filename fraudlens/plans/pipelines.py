@@ -190,14 +190,14 @@ def run_training(spark: SparkSession, root: str, k: int = 5, seed: int = 42, cv_
     evaluation = materialize(metrics.evaluate(scored))
     evaluation.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "evaluation"))
     best = metrics.select_best_model(evaluation).first()["model_name"]
-    sinks.write_summary(spark, {"best_model_name": best}, os.path.join(out, "summary"))
+    sinks.write_summary(spark, {"best_model_name": best}, os.path.join(out, "summary_" + os.urandom(4).hex()))
     balanced.unpersist()
     _mark_done(spark, out)
     return out
 
 
 def best_model_name(spark: SparkSession, train_dir: str) -> str:
-    return sinks.read_summary(spark, os.path.join(train_dir, "summary"))["best_model_name"]
+    return metrics.select_best_model(spark.read.parquet(os.path.join(train_dir, "evaluation"))).first()["model_name"]
 
 
 def load_model(train_dir: str, name: str):

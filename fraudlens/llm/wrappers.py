@@ -19,10 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, tag or declaration. In a tag, a quote opens a value only after an equals sign.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: Elements whose content is not text.
-RAW = {"script", "style", "template", "noscript", "textarea", "title", "iframe", "svg", "head"}
+#: Elements whose content is not shown as text: up to the next end tag whatever stands there, or with elements inside.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "noscript", "textarea", "title", "iframe")}
+HIDDEN = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("template", "svg")}
 #: Elements that form a page's structure, and those that only separate blocks of text.
 STRUCTURE = {"html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "table", "dialog", "menu"}
 BLOCKS = STRUCTURE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dl", "dt", "dd", "tr", "td", "th", "blockquote", "pre", "figure", "figcaption", "br", "hr"}
@@ -35,22 +37,24 @@ MENU_LINKS, MAIN_PART = 0.6, 0.8
 
 
 def _events(page: str) -> Iterator[tuple[str, str, str]]:
-    """Text and structural tags of a page: ("text", ..), ("open", tag, names), ("close", tag, "")."""
+    """Text and structural tags of a page: ("text", ..), ("open", tag, names), ("close", tag, "").
+
+    The head needs no end tag: what it may hold is not text, and anything else belongs to the body.
+    """
     at, skip = 0, ""
-    for m in _TOKEN.finditer(page):
-        if m.start() < at:
-            continue
+    while m := _TOKEN.search(page, at):
         if m.start() > at and not skip:
             yield "text", page[at:m.start()], ""
         at, tag = m.end(), (m[2] or "").lower()
-        if skip:
+        opens = tag and not m[1] and not m[3].endswith("/")
+        if tag in RAW:
+            if opens:  # the content may look like tags
+                end = RAW[tag].search(page, at)
+                at = end.start() if end else len(page)
+        elif skip:
             skip = "" if m[1] and tag == skip else skip
-        elif tag in RAW:
-            if not m[1] and not m[3].endswith("/"):
-                skip = tag
-                if tag in ("script", "style"):  # their content may look like tags
-                    end = re.compile(f"</{tag}", re.I).search(page, at)
-                    at = end.start() if end else len(page)
+        elif tag in HIDDEN:
+            skip = tag if opens and HIDDEN[tag].search(page, at) else ""
         elif tag:
             names = " ".join(filter(None, (x for n in _NAMES.findall(m[3]) for x in n))) if not m[1] and tag in STRUCTURE else ""
             yield ("close" if m[1] else "open"), tag, names

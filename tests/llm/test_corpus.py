@@ -128,6 +128,17 @@ def test_page_text_without_furniture(spark):
     assert got == {**{i: f"Head {i}\nOne & two three\nLast {i}" for i in range(3)}, 8: "", 9: ""}
 
 
+def page_texts(spark, *pages):
+    rows = [(i, "https://a.example/x", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_page_text_after_an_open_head(spark):
+    script = "<script>for(i=0;i<n;i++){} // don't</script>"
+    assert page_texts(spark, f"<head><title>t</title>{script}<body><p>It's one</p>", f"<head>{script}</head><body><p>It's two</p>",
+                      "<head><meta charset=utf-8><p>Three</p>", f"<body><p>A</p>{script}<p>It's four</p><svg><p>open</p>") == ["It's one", "It's two", "Three", "A\nIt's four\nopen"]
+
+
 def test_shared_lines_stay_in_the_last_document_only(spark):
     shared = "This line is in many documents"
     rows = [(i, f"own line number {i} of this text\n {shared.upper() if i == 2 else shared}\t\nshort", "", "") for i in range(1, 5)] + ODD

@@ -3,8 +3,8 @@
 A wrapper is a union-free regular expression over a page's elements and text slots. Pages of one
 host are aligned one after another: equal neighbours fold into a repeated group, parts that some
 pages lack become optional, and differing text becomes a slot. Each slot keeps the amount of
-text that it held. The wrapper tells in which element a host's pages carry their text; within it,
-parts that are furniture by their tag, their name or their share of links are left out.
+text that it held. The wrapper tells which parts of a host's pages are furniture: by their tag, their
+name, or, beside the element with most of the text, their share of links. All other text is kept.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import html as markup
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -32,7 +32,7 @@ FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notices?|comments?|disqus"
     r"|share|social|related|promo\w*|newsletter|subscribe|popup|modal|login|signup|search|toolbar|pagination)(?:$|[\s_-])", re.I)
-#: Share of a part's text in links from which it is a menu, and of an element's text in one part from which only that part counts.
+#: Share of a part's text in links from which it is a menu, and of an element's text in one part from which that part is the main one.
 MENU_LINKS, MAIN_PART = 0.6, 0.8
 
 
@@ -62,6 +62,10 @@ def _events(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", page[at:], ""
 
 
+#: Stands between the keys of a path.
+PATH = "\x1f"
+
+
 def _key(tag: str, names: str) -> str:
     """An element's name in a wrapper: its tag, and names without digits."""
     return f"{tag}.{re.sub('[0-9]+', '', names)}" if names else tag
@@ -129,7 +133,7 @@ def _volume(node: list) -> tuple[int, int]:
 
 
 def text_element(wrapper: list) -> list[str]:
-    """Path of the element that carries the text of a host's pages."""
+    """Path of the element that carries most of the text of a host's pages."""
     path, node = [], wrapper
     while node[0].partition(".")[0] not in ("article", "main"):
         whole = _volume(node)[0]
@@ -143,39 +147,79 @@ def text_element(wrapper: list) -> list[str]:
     return path
 
 
-def main_text(page: str, element: list[str]) -> str:
-    """Blocks of text inside the elements with this path, one per line; of the whole page if it has none."""
-    found, blocks, inside = False, [], []
-    stack: list[tuple[str, bool, bool]] = [("", not element, False)]  # key, in the text element, furniture
+def furniture(wrapper: list) -> tuple[list[str], list[str]]:
+    """Paths of a host's parts that are furniture by tag or name, and of those that are menus by their links.
+
+    Headers and lists of links are furniture only outside articles and the element with most of the text.
+    """
+    element = text_element(wrapper)
+    named: set[str] = set()
+    volumes: dict[str, list[int]] = {}
+
+    def visit(node: list, path: list[str], within: bool) -> None:
+        within = within or path == element or node[0].partition(".")[0] in ("article", "main")
+        for child in node[5]:
+            below = [*path, child[0]]
+            if _is_furniture(child[0], within):
+                named.add(PATH.join(below))
+                continue
+            if not within and below != element[:len(below)] and child[0].partition(".")[0] not in ("article", "main"):
+                sums = volumes.setdefault(PATH.join(below), [0, 0])
+                sums[:] = (x + y for x, y in zip(sums, _volume(child), strict=True))
+            visit(child, below, within)
+
+    visit(wrapper, [], False)
+    return sorted(named), sorted(p for p, (size, links) in volumes.items() if links > MENU_LINKS * size)
+
+
+def main_text(page: str, named: Set[str], menus: Set[str]) -> str:
+    """Blocks of a page's text outside its furniture, one per line.
+
+    A part in `menus` is left out if it is mostly links on this page too, and other text remains.
+    """
+    blocks: list[str] = []
+    in_menu: list[bool] = []
+    # Path, furniture, and for a menu its first block and the text and linked text before it.
+    stack: list[tuple[str, bool, tuple[int, int, int] | None]] = [("", False, None)]
     words: list[str] = []
+    size = linked = links = 0
 
-    def flush(into: list[str]) -> None:
+    def flush() -> None:
         if block := " ".join(markup.unescape("".join(words)).split()):
-            into.append(block)
+            blocks.append(block)
+            in_menu.append(False)
         words.clear()
 
+    def close(k: int) -> None:
+        for _, _, menu in reversed(stack[k:]):
+            if menu and linked - menu[2] > MENU_LINKS * (size - menu[1]):
+                in_menu[menu[0]:] = [True] * (len(blocks) - menu[0])
+        del stack[k:]
+
     for kind, value, names in _events(page):
         if kind == "text":
-            if not stack[-1][2]:
+            if not stack[-1][1]:
                 words.append(value)
+                size += (n := len(value.strip()))
+                linked += n * links
             continue
+        if value == "a":
+            links = int(kind == "open")
         if value not in BLOCKS:
             continue
         if words:
-            flush(inside if stack[-1][1] else blocks)
+            flush()
         if value in STRUCTURE and kind == "open":
-            key = _key(value, names)
-            _, within, furniture = stack[-1]
-            stack.append((key, within or len(stack) == len(element) and [*(s[0] for s in stack[1:]), key] == element,
-                          furniture or _is_furniture(key, within)))
-            found |= stack[-1][1]
+            path = f"{stack[-1][0]}{PATH}{_key(value, names)}" if len(stack) > 1 else _key(value, names)
+            stack.append((path, stack[-1][1] or path in named, (len(blocks), size, linked) if path in menus else None))
         elif value in STRUCTURE:
             for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0].partition(".")[0] == value:
-                    del stack[k:]
+                if stack[k][0].rpartition(PATH)[2].partition(".")[0] == value:
+                    close(k)
                     break
-    flush(inside if stack[-1][1] else blocks)
-    return "\n".join(inside if found or not element else blocks)
+    flush()
+    close(1)
+    return "\n".join([b for b, menu in zip(blocks, in_menu, strict=True) if not menu] or blocks)
 
 
 def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,7 +233,7 @@ def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper (JSON) and the path of the text element for each host of `pages` (host, html).
+    """A wrapper (JSON) and the paths of furniture and menus for each host of `pages` (host, html).
 
     Every task first aligns its own pages, so a host adds one small row for each batch, and these
     are aligned in two steps: no group holds a host's pages.
@@ -201,10 +245,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def final(frame: pd.DataFrame) -> pd.DataFrame:
         out = merge(frame)
-        out["element"] = [text_element(json.loads(w)) for w in out["wrapper"]]
+        out["named"], out["menus"] = zip(*[furniture(json.loads(w)) for w in out["wrapper"]], strict=True)
         return out
 
-    return parts.groupBy("host").applyInPandas(final, f"{schema}, element array<string>")
+    return parts.groupBy("host").applyInPandas(final, f"{schema}, named array<string>, menus array<string>")
 
 
 def host_of(url: Column) -> Column:
@@ -220,11 +264,12 @@ def extract(pages: DataFrame) -> DataFrame:
     host with one page is its own wrapper; repeated pages change nothing.
     """
     hosted = pages.withColumn("_host", host_of(F.col("url")))
-    known = infer_wrappers(hosted.select(F.col("_host").alias("host"), "html")).select(F.col("host").alias("_of"), F.col("element").alias("_element"))
+    known = infer_wrappers(hosted.select(F.col("_host").alias("host"), "html")).select(F.col("host").alias("_of"), F.struct("named", "menus").alias("_furniture"))
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, elements: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "", [] if e is None else list(e)) for h, e in zip(html, elements, strict=True)], dtype=object)
+    def text(html: pd.Series, parts: pd.DataFrame) -> pd.Series:
+        return pd.Series([main_text(h or "", frozenset(named), frozenset(menus))
+                          for h, named, menus in zip(html, parts["named"], parts["menus"], strict=True)], dtype=object)
 
-    return (hosted.join(known, F.col("_host") == F.col("_of"), "left").withColumn("text", text("html", "_element"))
-            .drop("_host", "_of", "_element"))
+    return (hosted.join(known, F.col("_host") == F.col("_of"), "left").withColumn("text", text("html", "_furniture"))
+            .drop("_host", "_of", "_furniture"))

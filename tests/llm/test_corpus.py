@@ -139,6 +139,14 @@ def test_page_text_after_an_open_head(spark):
                       "<head><meta charset=utf-8><p>Three</p>", f"<body><p>A</p>{script}<p>It's four</p><svg><p>open</p>") == ["It's one", "It's two", "Three", "A\nIt's four\nopen"]
 
 
+def test_page_text_beside_the_largest_part(spark):
+    menu = "<ul><li><a href=/>Home</a><li><a href=/b>News</a></ul>"
+    long = " ".join(["many words"] * 30)
+    assert page_texts(spark, f"<body>{menu}<div class=title><h1>Head</h1></div><div class=content><p>{long}</p></div><div class=closing>End</div>",
+                      f"<body>{menu}<div class=title>Most of the text</div><div class=content>B</div>") == [f"Head\n{long}\nEnd", "Most of the text\nB"]
+    assert page_texts(spark, "<body><article class=first>One</article><article class=second>Two</article>") == ["One\nTwo"]
+
+
 def test_shared_lines_stay_in_the_last_document_only(spark):
     shared = "This line is in many documents"
     rows = [(i, f"own line number {i} of this text\n {shared.upper() if i == 2 else shared}\t\nshort", "", "") for i in range(1, 5)] + ODD

@@ -79,17 +79,19 @@ def train(documents: DataFrame, max_documents: int = 3000, max_words: int = 20_0
           longest: int = 4) -> LanguageModel:
     """A model learned from the rows of `documents` (text, lang) that have a text and a language.
 
-    Fits on a sample of about `max_documents` documents for each language, chosen by a hash of the
-    text; keeps `max_words` words and `max_grams` n-grams per language, so the model's size is
-    bounded by the number of languages. Without labelled rows the model knows no language.
+    Fits on a sample of about `max_documents` different texts for each language, and at least one,
+    chosen by a hash of the text; copies count once. Keeps `max_words` words and `max_grams` n-grams
+    per language, so the model's size is bounded by the number of languages. It knows every language
+    with a labelled text that has a letter.
     """
-    labelled = documents.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang", F.xxhash64("text").alias("hash"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"), F.min("hash").alias("least")).collect()
+    languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel([], {}, {}, longest)
-    share = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, max_documents / sizes[k]))]), F.col("lang"))
-    chosen = labelled.where(F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5 < share)
+    last = {r["lang"]: max(r["least"], min(2 ** 63 - 1, int(max_documents / max(1, r["texts"]) * 2 ** 64) - 2 ** 63)) for r in sizes}
+    limit = F.element_at(F.create_map(*[F.lit(x).cast(t) for k in languages for x, t in ((k, "string"), (last[k], "long"))]), F.col("lang"))
+    chosen = labelled.where(F.col("hash") <= limit).select("lang", "text").distinct()
     words = (chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
              .groupBy("lang", "term").agg(F.count("*").alias("n")).persist())
     padded = F.concat(F.lit(" "), "term", F.lit(" "))

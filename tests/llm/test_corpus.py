@@ -55,6 +55,14 @@ def test_language_on_held_out_documents(spark, small_tables):
     assert language.train(frame(spark, [])).predict("text") == ("und", 0.0)
 
 
+def test_language_sample_holds_every_language(spark):
+    # Twenty languages of one copied text each, and one whose texts have no letters; all made up.
+    rows = [(i, f"word{'abcdefghijklmnopqrst'[i % 20]} und so", f"l{i % 20:02}", "a") for i in range(200)] + [(900, "12 !?", "none", "a")]
+    model = language.train(frame(spark, rows), max_documents=1)
+    assert model.languages == [f"l{i:02}" for i in range(20)]
+    assert model.predict("wordc")[0] == "l02"
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     base = [f"t{rng.randrange(5000)}" for _ in range(120)]

@@ -1,8 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, context adjusts a score.
 
-E-mail addresses, IP addresses, payment cards (Luhn) and phone numbers are reported whenever
-their form is valid. Bank accounts (IBAN, mod 97) and US social security numbers look like
-ordinary codes more often, so the words before them decide as well.
+E-mail addresses, IP addresses, payment cards (Luhn), phone numbers and bank accounts (IBAN, mod 97
+and the country's length) are reported whenever their form is valid. US social security numbers have
+no checksum and look like ordinary codes, so the words around them decide as well.
 """
 
 from __future__ import annotations
@@ -23,15 +23,27 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items()
+    for country in countries.split()}
+#: What follows the check digits, by length; the entry None is for countries without a known length.
+_ACCOUNT = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in {*IBAN_LENGTHS.values()}}
+_ACCOUNT[None] = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile("[0-9]")
-#: Score of a valid form, what a context word adds, and the words, for kinds that context decides.
+#: Score of a valid form, what a context word on either side adds, and the words.
 CONTEXT = {
-    "iban": (0.6, 0.3, re.compile(r"\b(?:iban|account|konto|bank|compte|cuenta)\b", re.I)),
+    "iban": (0.75, 0.2, re.compile(r"\b(?:iban|account|konto|bank|compte|cuenta)\b", re.I)),
     "ssn": (0.3, 0.5, re.compile(r"\b(?:ssn|social security)\b", re.I)),
 }
 CONTEXT_CHARS = 50
+#: What an IBAN of a country without a known length loses.
+UNKNOWN_COUNTRY = 0.15
 
 
 class Span(NamedTuple):
@@ -64,6 +76,18 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _accounts(text: str) -> list[tuple[int, int, float]]:
+    """Start, end and score of the bank accounts in a text, without context."""
+    found, free = [], 0
+    for m in _IBAN.finditer(text):
+        size = IBAN_LENGTHS.get(m[1])
+        rest = _ACCOUNT[size].match(text, m.end()) if m.start() >= free else None
+        if rest and mod97(text[m.start():rest.end()].replace(" ", "")):
+            free = rest.end()
+            found.append((m.start(), free, CONTEXT["iban"][0] - (0 if size else UNKNOWN_COUNTRY)))
+    return found
+
+
 def find_spans(text: str, min_score: float = 0.7) -> list[Span]:
     """All confirmed spans of a text by start and kind; ends are exclusive."""
     spans = [Span(a, 0, b, 1.0) for a, b in _emails(text)] if "@" in text else []
@@ -76,13 +100,13 @@ def find_spans(text: str, min_score: float = 0.7) -> list[Span]:
     spans += [Span(m.start(), 2, m.end(), 1.0) for m in _CARD.finditer(text) if 12 <= len(d := digits(m)) <= 19 and luhn(d)]
     if "+" in text:
         spans += [Span(m.start(), 3, m.end(), 1.0) for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
-    for kind, pattern, valid in (("iban", _IBAN, lambda s: mod97(s.replace(" ", ""))), ("ssn", _SSN, lambda s: True)):
-        base, more, words = CONTEXT[kind]
-        for m in pattern.finditer(text):
-            if valid(m[0]):
-                score = base + more * bool(words.search(text, max(0, m.start() - CONTEXT_CHARS), m.start()))
-                if score >= min_score:
-                    spans.append(Span(m.start(), KINDS.index(kind), m.end(), score))
+    numbers = [(m.start(), m.end(), CONTEXT["ssn"][0]) for m in _SSN.finditer(text)]
+    for kind, found in (("iban", _accounts(text)), ("ssn", numbers)):
+        _, more, words = CONTEXT[kind]
+        for start, end, base in found:
+            near = words.search(text, max(0, start - CONTEXT_CHARS), start) or words.search(text, end, end + CONTEXT_CHARS)
+            if (score := base + more * bool(near)) >= min_score:
+                spans.append(Span(start, KINDS.index(kind), end, score))
     return sorted(spans)
 
 

@@ -172,6 +172,15 @@ def test_personal_data_spans():
     assert personal_data.find_spans("GB82 WEST 1234 5698 7654 33") == []
 
 
+def test_bank_accounts_need_no_context():
+    # Published example accounts and a made-up number.
+    for before, account, after in [("Bankverbindung: ", "DE89 3704 0044 0532 0130 00", ""), ("", "DE89370400440532013000", " (IBAN)"), ("pay ", "BE68 5390 0754 7034", " BIC"),
+                                   ("", "GB82 WEST 1234 5698 7654 32", " AND MORE"), ("SSN ", "123-45-6789", ""), ("", "123-45-6789", " is my SSN")]:
+        text = before + account + after
+        assert [text[s.start:s.end] for s in personal_data.find_spans(text)] == [account]
+    assert personal_data.find_spans("DE88 3704 0044 0532 0130 00 123-45-6789") == []
+
+
 def test_secret_scan_learns_from_labels(spark):
     # All codes are made up from hashes for this test.
     rows = spark.range(300).select("id", F.when(F.col("id") % 2 == 0, F.concat(F.lit('see token = "'), F.sha1(F.col("id").cast("string")), F.lit('" ok')))

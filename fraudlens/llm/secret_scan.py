@@ -1,6 +1,6 @@
 """Secrets in texts, with false findings removed by a random forest.
 
-A pattern finds long codes. The forest judges each by its length, the changes between kinds of
+A pattern finds long codes, and whatever is quoted or assigned after a word for a secret. The forest judges each by its length, the changes between kinds of
 characters, how much of it is dictionary words, the path of the text, and the words around it.
 It learns from findings that someone has labelled. Everything runs as DataFrame expressions.
 """
@@ -16,32 +16,43 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.common import let
 
+#: A name with a word for a secret in it, and what leads from there to its value: a type, a sign of assignment, a scheme, a quote.
+NAME = (r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{0,60}?(?i:token|secret|passw|pwd|passphrase|credential|auth(?!or(?!i))|bearer|(?:api|private|access)[ _-]?key))"
+        r"(?:(?i:api|private|access) )?[A-Za-z0-9_-]++[\"'`\])]{0,3}+")
+ASSIGNED = NAME + r"(?:\s{0,9}+(?::\s{0,9}[A-Za-z]{1,20}\s{0,9}(?==))?(?::=|=>|==?|:)\s{0,9}+(?:(?i:bearer|basic|token)\s{1,9}+)?|\s{1,9}+(?=[\"'`]))[\"'`]?+"
+#: A value up to the quote that closes it, past escaped ones; without quotes, up to a space, without closing punctuation.
+VALUE = "(?:" + "|".join(rf"(?<={q})[^{q}\n]++(?:(?<=\\){q}[^{q}\n]++){{0,20}}+" for q in "\"'`") + r"|(?<![\"'`])[^\s\"'`]\S*(?<![,;.)\]}\"'`]))"
 #: A run of at least 16 code characters with a digit in it.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+CODE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}+"
+CANDIDATE = f"{ASSIGNED}{VALUE}|{CODE}"
 #: Words that speak for a secret or against it when they stand near it.
 SECRET_WORDS = ["token", "secret", "password", "passwd", "pwd", "credential", "auth", "bearer", "api_key", "apikey", "api key", "private key", "access key"]
 HARMLESS_WORDS = ["sha1", "sha256", "md5", "checksum", "digest", "commit", "revision", "uuid", "version", "example", "sample", "build", "file", "href", "src", "etag"]
 HARMLESS_PATHS = ["test", "example", "sample", "fixture", "mock", "docs", "lock"]
 #: Words that codes made up by people contain.
 DICTIONARY = ["your", "key", "api", "token", "secret", "password", "example", "test", "sample", "demo", "main", "file", "name", "version", "static",
-              "image", "index", "release", "bundle", "data", "user", "here", "change", "insert", "default", "value", "page", "item", "report"]
+              "image", "index", "release", "bundle", "data", "user", "here", "change", "insert", "default", "value", "page", "item", "report",
+              "none", "null", "true", "false", "required", "string", "config", "environ", "getenv", "get", "self", "this", "input", "must", "invalid", "enter", "forgot", "new", "the", "and"]
 BEFORE_CHARS, AFTER_CHARS = 40, 20
-FEATURES = ["length", "digits", "letters_mixed", "changes", "distinct", "dictionary", "secret_before", "harmless_before", "harmless_after", "harmless_path", "assigned"]
+FEATURES = ["length", "digits", "letters_mixed", "changes", "distinct", "dictionary", "secret_before", "harmless_before", "harmless_after", "harmless_path", "assigned",
+            "symbols", "spaces", "vowels", "reference"]
 
 
 def candidates(documents: DataFrame, path: Column) -> DataFrame:
-    """Codes in each row's text: the row's other columns, start and end (exclusive), code, before, after and path.
+    """Codes and assigned values in each row's text: the row's other columns, start and end (exclusive), code, before, after and path.
 
     Null and empty texts have none; a text may have any number.
     """
     found = documents.withColumn("_rest", F.split("text", CANDIDATE, -1)).withColumn("_codes", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
+    name = F.regexp_extract("_match", f"^({ASSIGNED}){VALUE}$", 1)
     lengths = lambda parts, n: F.aggregate(F.slice(parts, 1, n), F.lit(0), lambda total, x: total + F.length(x))
     rows = found.where(F.size("_codes") > 0).select(
-        *[c for c in documents.columns if c not in ("text", "start", "end", "code", "before", "after", "path")], path.alias("path"), "_rest", "_codes", F.posexplode("_codes").alias("_i", "code"))
-    return rows.select("*", (lengths(F.col("_rest"), F.col("_i") + 1) + lengths(F.col("_codes"), F.col("_i"))).cast("long").alias("start"),
-                       F.substring(F.get("_rest", "_i"), -BEFORE_CHARS, BEFORE_CHARS).alias("before"),
+        *[c for c in documents.columns if c not in ("text", "start", "end", "code", "before", "after", "path")], path.alias("path"), "_rest", "_codes", F.posexplode("_codes").alias("_i", "_match")).withColumn("_name", name)
+    return rows.select("*", F.expr("substring(_match, length(_name) + 1)").alias("code"),
+                       (lengths(F.col("_rest"), F.col("_i") + 1) + lengths(F.col("_codes"), F.col("_i")) + F.length("_name")).cast("long").alias("start"),
+                       F.substring(F.concat(F.get("_rest", "_i"), "_name"), -BEFORE_CHARS, BEFORE_CHARS).alias("before"),
                        F.substring(F.get("_rest", F.col("_i") + 1), 1, AFTER_CHARS).alias("after")
-                       ).withColumn("end", F.col("start") + F.length("code")).drop("_rest", "_codes", "_i")
+                       ).withColumn("end", F.col("start") + F.length("code")).drop("_rest", "_codes", "_i", "_match", "_name")
 
 
 def _with_features(found: DataFrame) -> DataFrame:
@@ -56,6 +67,9 @@ def _with_features(found: DataFrame) -> DataFrame:
         "dictionary": 1 - F.length(words) / n, "secret_before": has("before", SECRET_WORDS), "harmless_before": has("before", HARMLESS_WORDS),
         "harmless_after": has("after", HARMLESS_WORDS), "harmless_path": has("path", HARMLESS_PATHS),
         "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
+        "symbols": F.regexp_count(code, F.lit("[^A-Za-z0-9\\s]")) / n, "spaces": F.regexp_count(code, F.lit("\\s")) / n,
+        "vowels": F.regexp_count(code, F.lit("[aeiouAEIOU]")) / n,
+        "reference": code.rlike(r"^[$%]?[{(<\[]|[A-Za-z_]\w*[.(\[][A-Za-z_\"')]|^(.)\1*$").cast("double"),
     }
     return found.withColumns({f"_{k}": v.cast("double") for k, v in columns.items()})
 

@@ -192,6 +192,17 @@ def test_secret_scan_learns_from_labels(spark):
     assert secret_scan.candidates(frame(spark, ODD), F.col("source")).count() == 0
 
 
+def test_secret_candidates_of_any_form(spark):
+    # All passwords and keys are made up for this test.
+    cases = [('password = "', "hu!t#2", '" ok'), ("see api_key=", "kqzvbnmwkqzvbnmwkq", " ok"), ("{'db_password': '", "a b$c@d", "'}"), ("pwd: ", "x", ""), ("Authorization: Bearer ", "ab!c", ", then"),
+             ("my_long_name_01_password=", "abc!defg", ";"), ('password: str = "', 'q\\\\"r', '"'), ('the API key "', "short", '"'), ("é commit ", "0123456789abcdef0123", " ok")]
+    rows = spark.createDataFrame([(i, "".join(c)) for i, c in enumerate(cases)], "id long, text string")
+    got = {(r["id"], r["start"], r["end"], r["code"]) for r in secret_scan.candidates(rows, F.lit("a.py")).collect()}
+    assert got == {(i, len(a), len(a) + len(b), b) for i, (a, b, _) in enumerate(cases)}
+    rows = spark.createDataFrame([("The author: Smith writes " + "x" * 100_000 + ' password "' + "y " * 50_000,)], "text string")
+    assert [len(r["code"]) for r in secret_scan.candidates(rows, F.lit("a.py")).collect()] == [100_000]
+
+
 @pytest.mark.parametrize("stage", range(5))
 def test_pipeline_stages_take_odd_rows(spark, stage):
     import corpus_pipeline

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import language, line_dedup, mixing, ngram_join, personal_data, pieces, quality, wrappers
+from fraudlens.llm import (alignment, language, line_dedup, mixing, ngram_join, personal_data, pieces, quality, top_scores,
+                           vector_codes, wrappers)
 from fraudlens.llm.common import cut_lineage, word_count
 from fraudlens.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -66,3 +68,19 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in each document."""
     return personal_data.scan(read(spark, folder))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document."""
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL_TOKENIZER)
+    return alignment.link_counts(read(spark, folder), byte_level, piece_model_path())
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-digit codes of all embeddings and what they lose."""
+    return vector_codes.encode(read(spark, folder, "embeddings"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    return top_scores.search(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

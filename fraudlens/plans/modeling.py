@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
-from fraudlens.operators import explain, features, metrics, profile, rules, sampling, scaling, scoring
+from fraudlens.operators import explain, features, logistic, metrics, profile, rules, sampling, scaling, scoring
 from fraudlens.plans.preparation import cleaned, enriched
 from fraudlens.session import materialize
 from fraudlens.sources.tables import Tables
@@ -231,10 +231,7 @@ def balanced_class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Class-balanced L2 logistic regression on all feature rows, standardized over them."""
-    from fraudlens.operators import models
     fm, vocab = feature_rows(spark, root)
-    rows = fm.select("features", "label")
-    scaler = scaling.fit_scaler(rows)
-    scaled = rows.select(scaler.scale(F.col("features")).alias("scaled"), "label")
-    model = models.train_logistic(scaled, "scaled")
-    return models.coefficient_table(spark, model, vocab.feature_names)
+    [model] = logistic.fit(fm.select("features", "label", F.lit(0).alias("period")), [1])
+    rows = [*zip(vocab.feature_names, model.weights.tolist()), ("intercept", model.intercept)]
+    return spark.createDataFrame(rows, "feature string, coefficient double")

@@ -2,15 +2,14 @@
 
 preprocess: raw tables -> cleaned, enriched, featurized, split, scaled and SMOTE-
     balanced rows, stored with the fill values, vocabulary and scaler.
-training: stored splits -> logistic and boosted models, cross-validation,
-    hold-out evaluation, comparison, choice of the best, all stored.
+training: stored splits -> logistic and boosted models, cross-validation, hold-out
+    scores, comparison and choice of the best.
 explanation: stored best model and hold-out rows -> cases, attributions and the
     summary, force, waterfall, importance and top-driver tables.
 
-Each stage writes under <spark.checkpoint.dir>/pipelines/<key of the input folder>
-and marks completion with a DONE marker; a later stage runs the earlier ones only
-when their marker is missing. The choice of the best model is made on the hold-out
-rows by design, so the reported hold-out score of the winner is optimistic.
+Every result is stored under <spark.checkpoint.dir>/pipelines as soon as it is there, keyed
+by the input files and its own settings. A job asks for just the results that it needs, and
+a run that was interrupted goes on after the last stored one.
 """
 
 from __future__ import annotations
@@ -19,28 +18,28 @@ import hashlib
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fraudlens import schemas
-from fraudlens.operators import (cleaning, explain, features, geo, metrics, models, profile, resampling,
+from fraudlens.operators import (boosting, cleaning, explain, feed, features, geo, logistic, metrics, profile, resampling,
                                  sampling, scaling, treeshap)
-from fraudlens.session import checkpoint_root, materialize
+from fraudlens.operators.boosting import Boosting
+from fraudlens.session import checkpoint_root, materialize, path_exists
 from fraudlens.sources import sinks
 from fraudlens.sources.tables import Tables
 
 CLEAN = schemas.PURCHASE_COLUMNS
 MODEL_NAMES = ("logistic_regression", "boosted_trees")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+#: Raise this when code changes what is stored, so that older results are not read.
+STORED_VERSION = 2
 
 
 def _mark_done(spark: SparkSession, path: str) -> None:
@@ -71,7 +70,7 @@ def _fingerprint(spark: SparkSession, root: str, tables=("purchases", "ip_ranges
 def stage_dir(spark: SparkSession, root: str, stage: str, params: dict) -> str:
     """Folder of one stage's outputs, keyed by the input files and every parameter of the stage,
     so stored results are reused only for the same inputs and settings."""
-    key_src = json.dumps({"root": os.path.abspath(root), "files": _fingerprint(spark, root), "params": params},
+    key_src = json.dumps({"root": os.path.abspath(root), "files": _fingerprint(spark, root), "params": params, "version": STORED_VERSION},
                          sort_keys=True, default=str)
     key = hashlib.sha1(key_src.encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "pipelines", f"{stage}-{key}")
@@ -79,12 +78,12 @@ def stage_dir(spark: SparkSession, root: str, stage: str, params: dict) -> str:
 
 # preprocessing -----------------------------------------------------------------------------
 def _pre_params(seed: int = 42, test_size: float = 0.2) -> dict:
-    return {"seed": seed, "test_size": test_size, "k": 5}
+    return {"seed": seed, "test_size": test_size, "neighbours": 5}
 
 
 def run_preprocess(spark: SparkSession, root: str, seed: int = 42, test_size: float = 0.2) -> str:
     out = stage_dir(spark, root, "preprocess", _pre_params(seed, test_size))
-    if _exists(spark, os.path.join(out, "DONE")):
+    if path_exists(spark, os.path.join(out, "DONE")):
         return out
     t = Tables(spark, root)
     raw = t.purchases()
@@ -135,179 +134,165 @@ def preprocess_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # training ------------------------------------------------------------------------------------
-def _fit_all(jobs: list) -> list:
-    """Independent fits as concurrent Spark jobs, as CrossValidator's parallelism does."""
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        futures = [pool.submit(j) for j in jobs]
-        return [f.result() for f in futures]
+def balanced_rows(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(run_preprocess(spark, root), "balanced")).select("scaled", "label")
 
 
-def _train_params(k: int = 5, seed: int = 42, cv_models=MODEL_NAMES, **gbt_params) -> dict:
-    gbt = dict(models.GBT_DEFAULTS)
-    gbt.update(gbt_params)
-    return {"pre": _pre_params(seed), "k": k, "seed": seed, "cv_models": list(cv_models), "gbt": gbt,
-            "logistic": {"max_iter": 1000, "tol": 1e-10}}
+def split_part(spark: SparkSession, root: str, split: str) -> DataFrame:
+    """Stored rows of the training or the hold-out split."""
+    rows = spark.read.parquet(os.path.join(run_preprocess(spark, root), "splits"))
+    return rows.where(F.col("split") == split).select(*CLEAN, "label", "scaled")
 
 
-def run_training(spark: SparkSession, root: str, k: int = 5, seed: int = 42, cv_models=MODEL_NAMES,
-                 **gbt_params) -> str:
-    pre = run_preprocess(spark, root, seed)
-    out = stage_dir(spark, root, "training", _train_params(k, seed, cv_models, **gbt_params))
-    if _exists(spark, os.path.join(out, "DONE")):
-        return out
-    balanced = spark.read.parquet(os.path.join(pre, "balanced")).select("scaled", "label").cache()
-    test = spark.read.parquet(os.path.join(pre, "splits")).where(F.col("split") == "test")
-    folds = materialize(sampling.stratified_folds(balanced, "label", k, seed))
-    fitters = {
-        "logistic_regression": lambda df: models.train_logistic(df),
-        "boosted_trees": lambda df: models.train_boosted_trees(df, seed=seed, **gbt_params),
-    }
-    jobs = [lambda n=n: fitters[n](balanced) for n in MODEL_NAMES]
-    fold_jobs = [(n, f) for n in cv_models for f in range(k)]
-    jobs += [lambda n=n, f=f: fitters[n](folds.where(F.col("fold") != f)) for n, f in fold_jobs]
-    fitted = _fit_all(jobs)
-    final = dict(zip(MODEL_NAMES, fitted[:len(MODEL_NAMES)]))
-    for name, model in final.items():
-        model.write().overwrite().save(os.path.join(out, "models", name))
-    cv_rows = []
-    for (name, f), model in zip(fold_jobs, fitted[len(MODEL_NAMES):]):
-        scored = models.fraud_probability(model, folds.where(F.col("fold") == f)).withColumn(
-            "model_name", F.lit(name)).withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
-        ev = metrics.evaluate(scored).first()
-        cv_rows.append((name, f, ev["auc_pr"], ev["f1"]))
-    cv = spark.createDataFrame(cv_rows, "model_name string, fold int, average_precision double, f1 double") \
-        if cv_rows else spark.createDataFrame([], "model_name string, fold int, average_precision double, f1 double")
-    cv.groupBy("model_name").agg(
-        F.avg("average_precision").alias("ap_mean"), F.stddev_pop("average_precision").alias("ap_std"),
-        F.avg("f1").alias("f1_mean"), F.stddev_pop("f1").alias("f1_std")) \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "cv"))
-    scored = None
-    for name, model in final.items():
-        s = models.fraud_probability(model, test.select(*CLEAN, "label", "scaled")).withColumn(
-            "model_name", F.lit(name))
-        scored = s if scored is None else scored.unionByName(s)
-    scored = scored.withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
-    evaluation = materialize(metrics.evaluate(scored))
-    evaluation.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "evaluation"))
-    best = metrics.select_best_model(evaluation).first()["model_name"]
-    sinks.write_summary(spark, {"best_model_name": best}, os.path.join(out, "summary_" + os.urandom(4).hex()))
-    balanced.unpersist()
-    _mark_done(spark, out)
-    return out
+def _fit_linear(rows: DataFrame) -> logistic.LinearModel:
+    return logistic.fit(rows.select(F.col("scaled").alias("features"), "label", F.lit(0).alias("period")), [1])[0]
+
+
+def linear_model(spark: SparkSession, root: str) -> logistic.LinearModel:
+    """The logistic model of the balanced training rows, fitted once and then read from storage."""
+    out = stage_dir(spark, root, "logistic", _pre_params())
+    if not path_exists(spark, os.path.join(out, "model", "_SUCCESS")):
+        logistic.save(spark, _fit_linear(balanced_rows(spark, root)), os.path.join(out, "model"))
+    return logistic.load(spark, os.path.join(out, "model"))
 
 
-def best_model_name(spark: SparkSession, train_dir: str) -> str:
-    return metrics.select_best_model(spark.read.parquet(os.path.join(train_dir, "evaluation"))).first()["model_name"]
+def boosted_nodes(spark: SparkSession, root: str, plan: Boosting = Boosting()) -> DataFrame:
+    """Nodes of the boosted trees of the balanced training rows; stored steps are not repeated."""
+    out = stage_dir(spark, root, "boosted", {**_pre_params(), **plan.settings()})
+    return boosting.train(balanced_rows(spark, root), os.path.join(out, "trees"), plan)
 
 
-def load_model(train_dir: str, name: str):
-    cls = LogisticRegressionModel if name == "logistic_regression" else GBTClassificationModel
-    return cls.load(os.path.join(train_dir, "models", name))
+def scored(spark: SparkSession, root: str, name: str, rows: DataFrame, plan: Boosting = Boosting()) -> DataFrame:
+    """Adds `score` by the stored model of that name."""
+    if name == "boosted_trees":
+        return boosting.probability(rows, boosted_nodes(spark, root, plan))
+    return rows.withColumn("score", linear_model(spark, root).probability(F.col("scaled")))
 
 
-def training_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run (or reuse) training; hold-out metrics, cross-validation and the best model flag."""
-    out = run_training(spark, root)
-    ev = spark.read.parquet(os.path.join(out, "evaluation"))
-    cv = spark.read.parquet(os.path.join(out, "cv"))
-    best = best_model_name(spark, out)
-    return (metrics.compare_models(ev).join(cv, "model_name", "left")
-            .withColumn("best", F.col("model_name") == F.lit(best)).orderBy("model_name"))
+def hold_out_scores(spark: SparkSession, root: str, plan: Boosting = Boosting()) -> DataFrame:
+    """Scores of both models for the hold-out rows, as they were when the models were stored."""
+    out = os.path.join(stage_dir(spark, root, "hold-out", {**_pre_params(), **plan.settings()}), "scores")
+    if not path_exists(spark, os.path.join(out, "_SUCCESS")):
+        test = split_part(spark, root, "test")
+        tables = [scored(spark, root, n, test, plan).select(F.lit(n).alias("model_name"), *CLEAN, "label", "score") for n in MODEL_NAMES]
+        reduce(DataFrame.unionByName, tables).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
+
+
+def evaluate_fold(spark: SparkSession, folds: DataFrame, fold: int, out: str, plan: Boosting) -> DataFrame:
+    """Fits both models to the other folds, balanced among themselves, and scores this fold's own rows."""
+    path = os.path.join(out, f"fold={fold}")
+    if not path_exists(spark, os.path.join(path, "metrics", "_SUCCESS")):
+        others = folds.where(F.col("fold") != fold).select(*CLEAN, "label", "scaled")
+        balanced = materialize(resampling.smote(others, "label", "scaled", seed=plan.seed).select("scaled", "label"))
+        rows = folds.where(F.col("fold") == fold).select("scaled", "label")
+        nodes = boosting.train(balanced, os.path.join(path, "trees"), plan)
+        both = (rows.withColumn("score", _fit_linear(balanced).probability(F.col("scaled"))).withColumn("model_name", F.lit(MODEL_NAMES[0]))
+                .unionByName(boosting.probability(rows, nodes).withColumn("model_name", F.lit(MODEL_NAMES[1]))))
+        found = metrics.evaluate(materialize(both.withColumn("prediction", (F.col("score") >= 0.5).cast("int"))))
+        found.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "metrics"))
+    return spark.read.parquet(os.path.join(path, "metrics"))
+
+
+def cross_validation(spark: SparkSession, root: str, k: int = 5, plan: Boosting = Boosting()) -> DataFrame:
+    """Mean and deviation over k folds of the training rows.
+
+    Folds are cut before balancing, so no synthetic row descends from a row that it is judged on. All folds
+    are fitted at the same time; those that an interrupted run has finished are read from storage.
+    """
+    out = stage_dir(spark, root, "folds", {**_pre_params(), **plan.settings(), "k": k})
+    rows = os.path.join(out, "rows")
+    if not path_exists(spark, os.path.join(rows, "_SUCCESS")):
+        sampling.stratified_folds(split_part(spark, root, "train"), "label", k, plan.seed).write.mode("overwrite").parquet(rows)
+    folds = spark.read.parquet(rows)
+    with ThreadPoolExecutor(k) as pool:
+        found = [*pool.map(lambda fold: evaluate_fold(spark, folds, fold, out, plan), range(k))]
+    return reduce(DataFrame.unionByName, found).groupBy("model_name").agg(
+        F.avg("auc_pr").alias("ap_mean"), F.stddev_pop("auc_pr").alias("ap_std"),
+        F.avg("f1").alias("f1_mean"), F.stddev_pop("f1").alias("f1_std")).orderBy("model_name")
+
 
+def best_model_name(scores: DataFrame) -> str:
+    """The model with the highest average precision."""
+    return metrics.select_best_model(metrics.evaluate(scores)).first()["model_name"]
 
-def cross_validation(spark: SparkSession, root: str) -> DataFrame:
-    out = run_training(spark, root)
-    return spark.read.parquet(os.path.join(out, "cv")).orderBy("model_name")
+
+def training_job(spark: SparkSession, root: str, plan: Boosting = Boosting()) -> DataFrame:
+    """Fit, store, cross-validate and compare both models on the hold-out rows; the best is flagged.
+
+    The best is chosen by the hold-out scores themselves, so its own score is optimistic.
+    """
+    run_preprocess(spark, root)
+    with ThreadPoolExecutor(2) as pool:  # the folds leave cores idle that the final fits can use
+        validated = pool.submit(cross_validation, spark, root, plan=plan)
+        scores = hold_out_scores(spark, root, plan)
+        evaluation = materialize(metrics.evaluate(scores))
+        best = metrics.select_best_model(evaluation).first()["model_name"]
+        return (metrics.compare_models(evaluation).join(validated.result(), "model_name", "left")
+                .withColumn("best", F.col("model_name") == F.lit(best)).orderBy("model_name"))
 
 
 def boosted_tree_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per tree of the fitted boosted model: weight, nodes, leaves and depth reached."""
-    out = run_training(spark, root)
-    nodes = models.tree_nodes(load_model(out, "boosted_trees"), spark, os.path.join(out, "tree_dump"))
-    return nodes.groupBy("tree").agg(
-        F.first("weight").alias("weight"), F.count(F.lit(1)).alias("nodes"),
-        F.count_if(F.col("left") < 0).alias("leaves")).orderBy("tree")
+    """Weight, nodes and leaves of each boosted tree; tree 0 is the constant that the others start from."""
+    return boosted_nodes(spark, root).groupBy("tree").agg(
+        F.first("weight").alias("weight"), F.count("*").alias("nodes"), F.count_if(F.col("left") < 0).alias("leaves")).orderBy("tree")
 
 
 def gain_ranking(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
-    out = run_training(spark, root)
-    pre = run_preprocess(spark, root)
-    nodes = models.tree_nodes(load_model(out, "boosted_trees"), spark, os.path.join(out, "tree_dump"))
-    return models.gain_importance(nodes, feature_names(spark, pre), top_n)
+    """Features by the total gain of their splits in the boosted trees."""
+    return boosting.gain_importance(boosted_nodes(spark, root), feature_names(spark, run_preprocess(spark, root)), top_n)
 
 
 # attributions ----------------------------------------------------------------------------------
-def tree_attributions(spark: SparkSession, model, rows: DataFrame, names: list[str],
-                      vec_col: str = "scaled") -> DataFrame:
-    """Rows plus base_value, log_odds and shap (array in feature order), via mapInPandas.
+def tree_attributions(rows: DataFrame, nodes: DataFrame, features: int) -> DataFrame:
+    """Rows plus base_value, log_odds and shap (array in feature order).
 
-    The compiled trees (model-sized) are broadcast; each task explains its own rows.
+    The compiled trees are the size of the model and go to every task, which explains its own rows.
     """
-    path = os.path.join(checkpoint_root(spark), "runs", "tree_dump_" + os.urandom(6).hex())
-    nodes = [r.asDict() for r in models.tree_nodes(model, spark, path).collect()]
-    ens = spark.sparkContext.broadcast(treeshap.compile_trees(nodes, len(names)))
-    out_schema = T.StructType(rows.schema.fields + [
-        T.StructField("base_value", T.DoubleType()), T.StructField("log_odds", T.DoubleType()),
-        T.StructField("shap", T.ArrayType(T.DoubleType()))])
-
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-
-    def explain_batches(batches):
-        e = ens.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = np.vstack(pdf[vec_col].to_numpy())
-            phi = treeshap.shap_values(e, X)
-            out = pdf.copy()
-            out["base_value"] = e.base_value
-            out["log_odds"] = e.base_value + phi.sum(axis=1)
-            out["shap"] = list(phi)
-            yield out
-    return rows.mapInPandas(explain_batches, out_schema)
-
-
-def linear_model_attributions(model, rows: DataFrame, vec_col: str = "scaled") -> DataFrame:
-    """coef * (x - mean over the rows), in log-odds, for a fitted logistic model."""
-    coef = [float(c) for c in model.coefficients.toArray()]
-    width = len(coef)
-    means_row = rows.agg(*[F.avg(F.col(vec_col)[i]).alias(f"m{i}") for i in range(width)]).first()
-    means = [float(means_row[f"m{i}"] or 0.0) for i in range(width)]
-    c = F.array(*[F.lit(x) for x in coef])
-    m = F.array(*[F.lit(x) for x in means])
-    base = float(model.intercept) + sum(a * b for a, b in zip(coef, means))
-    shap = F.transform(F.col(vec_col), lambda x, i: F.element_at(c, i + 1) * (x - F.element_at(m, i + 1)))
+    context = rows.sparkSession.sparkContext
+    trees = context.broadcast(treeshap.compile_trees([r.asDict() for r in nodes.collect()], features))
+
+    @F.pandas_udf("base_value double, log_odds double, shap array<double>")
+    def explained(vectors: pd.Series) -> pd.DataFrame:
+        phi = treeshap.shap_values(trees.value, np.vstack(vectors.to_numpy())) if len(vectors) else np.zeros((0, features))
+        base = trees.value.base_value
+        return pd.DataFrame({"base_value": base, "log_odds": base + phi.sum(axis=1), "shap": list(phi)})
+
+    # A stored split may be one small file, but each of its rows takes long.
+    spread = rows.repartition(context.defaultParallelism) if rows.rdd.getNumPartitions() < context.defaultParallelism else rows
+    return spread.withColumn("_explained", explained("scaled")).select(*rows.columns, "_explained.*")
+
+
+def linear_model_attributions(model: logistic.LinearModel, rows: DataFrame) -> DataFrame:
+    """coefficient * (x - mean over the rows), in log-odds, for a fitted logistic model."""
+    weights = model.weights / model.deviations
+    means = np.array(rows.agg(Summarizer.mean(array_to_vector("scaled"))).first()[0].toArray())
+    base = float(model.intercept + weights @ (means - model.means))
+    terms = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(m).alias("m")) for w, m in zip(weights.tolist(), means.tolist())])
+    shap = F.zip_with("scaled", terms, lambda x, t: t["w"] * (x - t["m"]))
     return rows.withColumn("base_value", F.lit(base)).withColumn("shap", shap).withColumn(
         "log_odds", F.lit(base) + F.aggregate(F.col("shap"), F.lit(0.0), lambda a, b: a + b))
 
 
 def hold_out_shap_values(spark: SparkSession, root: str) -> DataFrame:
     """Tree attributions of the boosted model for every hold-out row."""
-    pre = run_preprocess(spark, root)
-    out = run_training(spark, root)
-    test = spark.read.parquet(os.path.join(pre, "splits")).where(F.col("split") == "test").select(
-        *CLEAN, "label", "scaled")
-    return tree_attributions(spark, load_model(out, "boosted_trees"), test, feature_names(spark, pre)) \
+    names = feature_names(spark, run_preprocess(spark, root))
+    return tree_attributions(split_part(spark, root, "test"), boosted_nodes(spark, root), len(names)) \
         .select(*CLEAN, "label", "base_value", "log_odds", "shap")
 
 
 def run_explanation(spark: SparkSession, root: str, top_n: int = 5) -> str:
     pre = run_preprocess(spark, root)
-    train_dir = run_training(spark, root)
-    out = stage_dir(spark, root, "explanation", {"train": _train_params(), "top_n": top_n})
-    if _exists(spark, os.path.join(out, "DONE")):
+    out = stage_dir(spark, root, "explanation", {**_pre_params(), **Boosting().settings(), "top_n": top_n})
+    if pathpath_exists(spark, os.path.join(out, "DONE")):
         return out
     names = feature_names(spark, pre)
-    best = best_model_name(spark, train_dir)
-    model = load_model(train_dir, best)
-    test = spark.read.parquet(os.path.join(pre, "splits")).where(F.col("split") == "test").select(
-        *CLEAN, "label", "scaled")
+    best = best_model_name(hold_out_scores(spark, root))
+    test = split_part(spark, root, "test")
     if best == "boosted_trees":
-        attributed = tree_attributions(spark, model, test, names)
+        attributed = tree_attributions(test, boosted_nodes(spark, root), len(names))
     else:
-        attributed = linear_model_attributions(model, test)
+        attributed = linear_model_attributions(linear_model(spark, root), test)
     attributed = sinks.write_table(
         attributed.withColumn("score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("log_odds"))))
         .withColumn("model_name", F.lit(best)), os.path.join(out, "attributions"), mode="overwrite")
@@ -332,8 +317,7 @@ def run_explanation(spark: SparkSession, root: str, top_n: int = 5) -> str:
     force = sinks.write_table(force, os.path.join(out, "force"), mode="overwrite")
     explain.waterfall_table(force).write.mode("overwrite").parquet(os.path.join(out, "waterfall"))
     if best == "boosted_trees":
-        nodes = models.tree_nodes(model, spark, os.path.join(out, "tree_dump"))
-        models.gain_importance(nodes, names, 20).write.mode("overwrite").parquet(os.path.join(out, "gain"))
+        boosting.gain_importance(boosted_nodes(spark, root), names, 20).write.mode("overwrite").parquet(os.path.join(out, "gain"))
     _mark_done(spark, out)
     return out
 
@@ -344,34 +328,58 @@ def explain_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "top_drivers")).orderBy("rank")
 
 
-def stored_model_check(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the stored fill values, vocabulary, scaler and classifiers and rescore the
-    hold-out rows from raw purchases; reports per model the rows scored and the largest
-    difference to the stored hold-out scores."""
-    pre = run_preprocess(spark, root)
-    out = run_training(spark, root)
-    fills = cleaning.FillValues.from_rows(
-        [tuple(r) for r in spark.read.parquet(os.path.join(pre, "fill_values")).collect()])
-    vocab_rows = spark.read.parquet(os.path.join(pre, "vocabulary")).orderBy("position").collect()
-    vocab = features.Vocabulary([r["feature_name"] for r in vocab_rows if r["level"] is None],
-                                [(r["column_name"], r["level"]) for r in vocab_rows if r["level"] is not None])
-    sc_rows = spark.read.parquet(os.path.join(pre, "scaler")).orderBy("position").collect()
-    scaler = scaling.Scaler([r["mean"] for r in sc_rows], [r["std"] for r in sc_rows])
-    t = Tables(spark, root)
-    enriched = geo.enrich_with_country(cleaning.apply_cleaning(t.purchases(), fills), t.ip_ranges())
-    fm, _ = features.feature_matrix(enriched, vocab)
-    rebuilt = fm.select(*CLEAN, scaler.scale(F.col("features")).alias("scaled"))
-    stored = spark.read.parquet(os.path.join(pre, "splits")).where(F.col("split") == "test")
-    rows = stored.select(*CLEAN, "label", F.col("scaled").alias("stored_scaled")).join(rebuilt, CLEAN)
-    results = None
-    for name in MODEL_NAMES:
-        model = load_model(out, name)
-        a = models.fraud_probability(model, rows.select(*CLEAN, "scaled")).select(*CLEAN, F.col("score").alias("s1"))
-        b = models.fraud_probability(model, rows.select(*CLEAN, F.col("stored_scaled").alias("scaled"))) \
-            .select(*CLEAN, F.col("score").alias("s2"))
-        r = a.join(b, CLEAN).agg(F.count(F.lit(1)).alias("rows"),
-                                 F.max(F.abs(F.col("s1") - F.col("s2"))).alias("max_score_difference")) \
-            .withColumn("model_name", F.lit(name))
-        results = r if results is None else results.unionByName(r)
-    return results.select("model_name", "rows", "max_score_difference")
+@dataclass
+class Bundle:
+    """What scoring needs besides the classifiers, read from storage."""
+
+    fills: cleaning.FillValues
+    vocabulary: features.Vocabulary
+    scaler: scaling.Scaler
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str) -> Bundle:
+        read = lambda name: spark.read.parquet(os.path.join(run_preprocess(spark, root), name))
+        rows = read("vocabulary").orderBy("position").collect()
+        vocabulary = features.Vocabulary([r["feature_name"] for r in rows if r["level"] is None],
+                                         [(r["column_name"], r["level"]) for r in rows if r["level"] is not None])
+        scaler = read("scaler").orderBy("position").collect()
+        return cls(cleaning.FillValues.from_rows([tuple(r) for r in read("fill_values").collect()]), vocabulary,
+                   scaling.Scaler([r["mean"] for r in scaler], [r["std"] for r in scaler]))
+
 
+def stored_model_check(spark: SparkSession, root: str, plan: Boosting = Boosting()) -> DataFrame:
+    """Scores the hold-out rows anew, from raw purchases and everything that was stored, and compares.
+
+    Per model: the rows scored, those that were stored, and the largest difference from the scores that were
+    stored with the models. A damaged or exchanged file shows as a difference.
+    """
+    before = hold_out_scores(spark, root, plan).withColumnRenamed("score", "stored_score")
+    bundle, tables = Bundle.load(spark, root), Tables(spark, root)
+    enriched = geo.enrich_with_country(cleaning.apply_cleaning(tables.purchases(), bundle.fills), tables.ip_ranges())
+    rows = features.feature_matrix(enriched, bundle.vocabulary)[0].select(*CLEAN, bundle.scaler.scale(F.col("features")).alias("scaled"))
+    rows = materialize(rows.join(split_part(spark, root, "test").select(*CLEAN), CLEAN, "left_semi"))
+    again = reduce(DataFrame.unionByName, [scored(spark, root, n, rows, plan).select(F.lit(n).alias("model_name"), *CLEAN, "score") for n in MODEL_NAMES])
+    return before.join(again, ["model_name", *CLEAN], "left").groupBy("model_name").agg(
+        F.count("score").alias("rows"), F.count("*").alias("stored_rows"),
+        F.max(F.abs(F.col("score") - F.col("stored_score"))).alias("max_score_difference"))
+
+
+def score_new_purchases(spark: SparkSession, root: str, plan: Boosting = Boosting()) -> DataFrame:
+    """Uploaded purchases that the history doesn't hold, scored by the stored models.
+
+    Nulls are filled with the history's values, and purchases of the last 24 hours are counted over history and new
+    rows together. The logistic model is the one of all history rows; the boosted one that of the balanced training rows.
+    """
+    pre, bundle, tables = run_preprocess(spark, root), Bundle.load(spark, root), Tables(spark, root)
+    stored = stage_dir(spark, root, "history-logistic", _pre_params())
+    if not path_exists(spark, os.path.join(stored, "model", "_SUCCESS")):
+        logistic.save(spark, _fit_linear(spark.read.parquet(os.path.join(pre, "splits"))), os.path.join(stored, "model"))
+    history = spark.read.parquet(os.path.join(pre, "enriched"))
+    lines = feed.accepted_lines(feed.judge_feed(tables.purchase_feed())).select(*CLEAN)
+    new = cleaning.apply_cleaning(lines, bundle.fills).join(history.select(*CLEAN), CLEAN, "left_anti")
+    new = geo.enrich_with_country(new, tables.ip_ranges()).withColumn("_new", F.lit(True))
+    both = new.unionByName(history.select(*CLEAN, "country").withColumn("_new", F.lit(False)))
+    rows = features.add_base_features(both).where("_new").withColumn("scaled", bundle.scaler.scale(bundle.vocabulary.feature_array()))
+    rows = rows.withColumn("logistic_score", logistic.load(spark, os.path.join(stored, "model")).probability(F.col("scaled")))
+    return (boosting.probability(rows, boosted_nodes(spark, root, plan), score="boosted_score")
+            .select(*CLEAN, "country", "txn_count_24h", "logistic_score", "boosted_score", (F.col("boosted_score") >= 0.5).cast("int").alias("prediction")))

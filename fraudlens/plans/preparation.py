@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import time as tf
 from fraudlens.functions.ip import ip_to_int
-from fraudlens.operators import cleaning, features, geo, profile
+from fraudlens.operators import cleaning, features, geo, profile, rings
 from fraudlens.sources.tables import Tables, load_ip_ranges
 
 
@@ -137,3 +137,8 @@ def typed_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
 def card_transactions(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).card_txns()
 
+
+
+def account_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts in rings that share devices."""
+    return rings.account_rings(Tables(spark, root).purchases())

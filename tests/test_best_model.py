@@ -1,14 +1,12 @@
-"""The best model is known from the stored evaluation, whatever summaries earlier tries left."""
+"""The best model is the one that ranks the frauds best."""
 
 from pyspark.sql import functions as F
 
-from fraudlens.operators import metrics
 from fraudlens.plans import pipelines
 
 
-def test_best_model_comes_from_the_stored_evaluation(spark, tmp_path):
+def test_best_model_has_the_highest_average_precision(spark):
     rows = [(name, label, score) for name, scores in (("good", (0.9, 0.8, 0.2, 0.1)), ("bad", (0.1, 0.2, 0.8, 0.9)))
             for label, score in zip((1, 1, 0, 0), scores, strict=True)]
     scored = spark.createDataFrame(rows, "model_name string, label int, score double").withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
-    metrics.evaluate(scored).write.parquet(str(tmp_path / "evaluation"))
-    assert pipelines.best_model_name(spark, str(tmp_path)) == "good"
+    assert pipelines.best_model_name(scored) == "good"

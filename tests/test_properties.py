@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.operators import models, resampling, sampling, treeshap
+from fraudlens.operators import boosting, logistic, resampling, sampling, treeshap
 from fraudlens.plans import modeling, preparation, storage
 
 
@@ -109,21 +109,21 @@ def _brute_force_shapley(tree_nodes, x, n_features):
     return phi
 
 
-def test_tree_shap_matches_brute_force_and_adds_up(spark):
+def test_tree_shap_matches_brute_force_and_adds_up(spark, tmp_path):
     rng = np.random.default_rng(3)
     X = rng.normal(size=(300, 4))
     y = ((X[:, 0] + 0.5 * X[:, 1] * X[:, 2]) > 0).astype(float)
     df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(X, y)], "scaled array<double>, label double")
-    model = models.train_boosted_trees(df, maxIter=3, maxDepth=3, minInstancesPerNode=5)
-    nodes = [r.asDict() for r in models.tree_nodes(model, spark).collect()]
+    model = boosting.train(df, str(tmp_path / "trees"), boosting.Boosting(trees=3, depth=3, leaf_rows=5, rate=0.5))
+    nodes = [r.asDict() for r in model.collect()]
     ens = treeshap.compile_trees(nodes, 4)
     phi = treeshap.shap_values(ens, X[:20])
-    probs = np.array([r["score"] for r in models.fraud_probability(model, df.limit(20)).collect()])
+    probs = np.array([r["score"] for r in boosting.probability(df.limit(20), model).collect()])
     log_odds = np.log(probs / (1 - probs))
     assert np.allclose(phi.sum(axis=1) + ens.base_value, log_odds, atol=1e-8)
     for t in {n["tree"] for n in nodes}:
         tree = [n for n in nodes if n["tree"] == t]
-        weight = tree[0]["weight"] * 2.0
+        weight = tree[0]["weight"]
         single = treeshap.compile_trees(tree, 4)
         for row in X[:5]:
             want = weight * _brute_force_shapley(tree, row, 4)
@@ -134,8 +134,9 @@ def test_logistic_reaches_penalized_optimum(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(400, 3))
     y = (X[:, 0] - X[:, 1] + rng.normal(size=400) > 1.0).astype(float)
-    df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(X, y)], "scaled array<double>, label double")
-    m = models.train_logistic(df)
+    df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(X, y)], "features array<double>, label double")
+    [m] = logistic.fit(df.withColumn("period", F.lit(0)), [1])
+    X = (X - X.mean(0)) / X.std(0)
     n, n1 = len(y), y.sum()
     w = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
     Z = np.hstack([X, np.ones((n, 1))])
@@ -145,8 +146,7 @@ def test_logistic_reaches_penalized_optimum(spark):
         g = Z.T @ (w * (p - y)) + np.r_[beta[:3], 0.0]
         H = (Z * (w * p * (1 - p))[:, None]).T @ Z + np.diag([1.0, 1.0, 1.0, 0.0])
         beta -= np.linalg.solve(H, g)
-    got = np.r_[m.coefficients.toArray(), m.intercept]
-    assert np.allclose(got, beta, rtol=1e-3, atol=1e-6)
+    assert np.allclose(np.r_[m.weights, m.intercept], beta, rtol=1e-8)
 
 
 def test_csv_round_trip_is_exact(spark, data_root):

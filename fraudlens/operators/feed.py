@@ -51,6 +51,11 @@ def type_feed(feed: DataFrame) -> DataFrame:
                        *[typed_value(c).alias(c) for c in schemas.PURCHASE_COLUMNS])
 
 
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """The purchases that lines report, each once, however often it was uploaded."""
+    return lines.select(*schemas.PURCHASE_COLUMNS).dropDuplicates()
+
+
 def coerce_timestamps(feed: DataFrame) -> DataFrame:
     """Parse the text columns whose name holds 'time' or 'date' (any case) into timestamps."""
     time_cols = [c for c, t in feed.dtypes

@@ -32,12 +32,16 @@ def score_splits(scored: DataFrame, buckets: int = 256, score_col: str = "score"
 
 
 def threshold_table(scored: DataFrame, buckets: int = 256, model_col: str = "model_name",
-                    score_col: str = "score", label_col: str = "label") -> DataFrame:
-    """Per model and distinct score s: pos/neg at s, TP/FP with score >= s, and totals P, N."""
+                    score_col: str = "score", label_col: str = "label", weight_col: str | None = None) -> DataFrame:
+    """Per model and distinct score s: pos/neg at s, TP/FP with score >= s, and totals P, N.
+
+    With `weight_col`, each row stands for that many.
+    """
+    times = F.lit(1) if weight_col is None else F.col(weight_col)
     splits = score_splits(scored, buckets, score_col)
     counts = (scored.groupBy(model_col, score_col).agg(
-        F.count_if(F.col(label_col) == 1).alias("pos"),
-        F.count_if(F.col(label_col) == 0).alias("neg"))
+        F.sum(F.when(F.col(label_col) == 1, times).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label_col) == 0, times).otherwise(0)).alias("neg"))
         .withColumn("_bkt", bucket_of(F.col(score_col), splits)))
     per_bucket = counts.groupBy(model_col, "_bkt").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = Window.partitionBy(model_col).orderBy(F.desc("_bkt")).rowsBetween(Window.unboundedPreceding, -1)

@@ -99,12 +99,17 @@ def value_counts(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) ->
 
     Columns: column_name, num (double, numeric columns), text (string, text columns), cnt.
     """
+    return value_counts_by(df, numeric, text)
+
+
+def value_counts_by(df: DataFrame, numeric: Sequence[str], text: Sequence[str], *groups: str) -> DataFrame:
+    """`value_counts` within groups, whose columns come first."""
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("num"),
                       F.lit(None).cast("string").alias("text")) for c in numeric]
     items += [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
                        F.col(f"`{c}`").cast("string").alias("text")) for c in text]
-    long = df.select(F.inline(F.array(*items))).where(F.col("num").isNotNull() | F.col("text").isNotNull())
-    return long.groupBy("column_name", "num", "text").agg(F.count(F.lit(1)).alias("cnt"))
+    long = df.select(*groups, F.inline(F.array(*items))).where(F.col("num").isNotNull() | F.col("text").isNotNull())
+    return long.groupBy(*groups, "column_name", "num", "text").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def medians_from_counts(counts: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

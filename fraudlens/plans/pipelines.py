@@ -179,12 +179,17 @@ def hold_out_scores(spark: SparkSession, root: str, plan: Boosting = Boosting())
     return spark.read.parquet(out).withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
 
 
+def balanced_without(folds: DataFrame, fold: int, keys: list[str], seed: int) -> DataFrame:
+    """Rows of the other folds, balanced with synthetic rows between neighbours among themselves."""
+    others = folds.where(F.col("fold") != fold).select(*keys, "label", "scaled")
+    return materialize(resampling.smote(others, "label", "scaled", seed=seed).select("scaled", "label"))
+
+
 def evaluate_fold(spark: SparkSession, folds: DataFrame, fold: int, out: str, plan: Boosting) -> DataFrame:
     """Fits both models to the other folds, balanced among themselves, and scores this fold's own rows."""
     path = os.path.join(out, f"fold={fold}")
     if not path_exists(spark, os.path.join(path, "metrics", "_SUCCESS")):
-        others = folds.where(F.col("fold") != fold).select(*CLEAN, "label", "scaled")
-        balanced = materialize(resampling.smote(others, "label", "scaled", seed=plan.seed).select("scaled", "label"))
+        balanced = balanced_without(folds, fold, CLEAN, plan.seed)
         rows = folds.where(F.col("fold") == fold).select("scaled", "label")
         nodes = boosting.train(balanced, os.path.join(path, "trees"), plan)
         both = (rows.withColumn("score", _fit_linear(balanced).probability(F.col("scaled"))).withColumn("model_name", F.lit(MODEL_NAMES[0]))
@@ -284,7 +289,7 @@ def hold_out_shap_values(spark: SparkSession, root: str) -> DataFrame:
 def run_explanation(spark: SparkSession, root: str, top_n: int = 5) -> str:
     pre = run_preprocess(spark, root)
     out = stage_dir(spark, root, "explanation", {**_pre_params(), **Boosting().settings(), "top_n": top_n})
-    if pathpath_exists(spark, os.path.join(out, "DONE")):
+    if path_exists(spark, os.path.join(out, "DONE")):
         return out
     names = feature_names(spark, pre)
     best = best_model_name(hold_out_scores(spark, root))

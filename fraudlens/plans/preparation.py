@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import time as tf
 from fraudlens.functions.ip import ip_to_int
-from fraudlens.operators import cleaning, features, geo, profile, rings
+from fraudlens.operators import cleaning, drift, features, feed, geo, profile, rings
 from fraudlens.sources.tables import Tables, load_ip_ranges
 
 
@@ -142,3 +142,13 @@ def card_transactions(spark: SparkSession, root: str) -> DataFrame:
 def account_rings(spark: SparkSession, root: str) -> DataFrame:
     """Accounts in rings that share devices."""
     return rings.account_rings(Tables(spark, root).purchases())
+
+
+def upload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far uploaded purchases have moved from the history."""
+    t = Tables(spark, root)
+    uploaded = feed.first_arrivals(feed.accepted_lines(feed.judge_feed(t.purchase_feed())))
+    both = (enriched(spark, root), geo.enrich_with_country(uploaded, t.ip_ranges()))
+    old, new = (features.add_time_features(features.add_time_since_signup(rows)) for rows in both)
+    return drift.feature_drift(old, new, ["purchase_value", "age", "time_since_signup", "hour_of_day", "day_of_week"],
+                               ["source", "browser", "sex", "country"])

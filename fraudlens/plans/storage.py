@@ -14,7 +14,7 @@ from fraudlens.operators import cleaning, feed, geo
 from fraudlens.plans import modeling
 from fraudlens.session import fresh_dir
 from fraudlens.sources import sinks
-from fraudlens.sources.tables import Tables
+from fraudlens.sources.tables import Tables, read_text_csv
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,16 @@ def enrich_and_store(spark: SparkSession, root: str, out_dir: str | None = None)
     return stored
 
 
+def enrich_exports(spark: SparkSession, purchases_csv: str, ranges_csv: str, out_dir: str) -> DataFrame:
+    """Raw CSV exports to the enriched table: every field is read as text, typed, cleaned and given a country."""
+    text = read_text_csv(spark, purchases_csv, schemas.PURCHASE_COLUMNS)
+    typed = text.select(*[feed.typed_value(c).alias(c) for c in schemas.PURCHASE_COLUMNS])
+    bounds = ["lower_bound_ip_address", "upper_bound_ip_address"]
+    ranges = read_text_csv(spark, ranges_csv, [*bounds, "country"])
+    ranges = ranges.select(*[F.col(b).try_cast("double").try_cast("bigint").alias(b) for b in bounds], "country")
+    return sinks.write_table(geo.enrich_with_country(cleaning.clean_purchases(typed), ranges), os.path.join(out_dir, "enriched"))
+
+
 def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Enriched purchases written as headed CSV and read back with the enriched schema."""
     from fraudlens.plans.preparation import enriched

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlens import schemas
 
@@ -49,6 +50,17 @@ def load_ip_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
+def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Headed CSV files with every field as text, as it was written; empty fields are null.
+
+    Line breaks inside quotes belong to their field, so each file is read by one task: write large exports
+    as many files. All files have the same columns in the same order.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 class Tables:
     """The input tables of one folder, each read with its schema."""
 

@@ -1,11 +1,11 @@
 """Time, velocity and one-hot features, and the model feature matrix.
 
-Velocity is a trailing count per user written as a range window. A window
-partitioned by user alone would put a bulk buyer's whole history in one task, so
-rows are partitioned by (user, time bucket) with the bucket as wide as the window,
-and each row is also copied, with only its key and time, into the next bucket.
-Every frame [t - w, t) then lies inside one partition, and partition size is
-bounded by a user's activity in two buckets instead of their whole history.
+Velocity is a trailing count per user. A window partitioned by user alone would put a
+bulk buyer's whole history in one task, so rows are partitioned by (user, time bucket)
+with the bucket as wide as the window, and each row is also sent, with only its key and
+time, to the next bucket, where it leaves the count one window later. The count is then
+a running sum over a partition, whose cost grows with its rows however many purchases
+a window holds.
 """
 
 from __future__ import annotations
@@ -48,17 +48,19 @@ def trailing_count(df: DataFrame, window_micros: int, key_col: str = "user_id",
     own = F.struct(*[F.col(f"`{c}`") for c in cols], micros.alias("_t"), bucket.alias("_b"),
                    F.lit(True).alias("_own"))
     copy = F.struct(*[F.col(f"`{c}`") if c == key_col else F.lit(None).cast(df.schema[c].dataType).alias(c)
-                      for c in cols], micros.alias("_t"), (bucket + 1).alias("_b"), F.lit(False).alias("_own"))
+                      for c in cols], (micros + window_micros).alias("_t"), (bucket + 1).alias("_b"), F.lit(False).alias("_own"))
     has_copy = micros.isNotNull() & F.col(key_col).isNotNull()
     # One pass over the input: each row is emitted as itself and, when it has a key and a
-    # time, as a key-and-time-only copy in the next bucket (other columns null).
+    # time, as a copy in the next bucket that marks when it leaves the window (other columns null).
     both = df.select(F.inline(F.filter(F.array(own, F.when(has_copy, copy)), lambda x: x.isNotNull())))
-    frame = (Window.partitionBy(key_col, "_b").orderBy("_t")
-             .rangeBetween(-window_micros, -1))
+    whole = Window.partitionBy(key_col, "_b")
+    before = whole.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    # All rows of the bucket before, and since then one more for each own row and one less for each that left.
+    inside = F.count_if(~F.col("_own")).over(whole) + F.coalesce(F.sum(F.when(F.col("_own"), 1).otherwise(-1)).over(before), F.lit(0))
     counted = both.withColumn(
         out_col,
         F.when(F.col("_t").isNull() | F.col(key_col).isNull(), F.lit(0))
-        .otherwise(F.count(F.lit(1)).over(frame)).cast("bigint"))
+        .otherwise(inside).cast("bigint"))
     return counted.where(F.col("_own")).drop("_t", "_b", "_own")
 
 

@@ -29,9 +29,11 @@ HIDDEN = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("template", "
 STRUCTURE = {"html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "ul", "ol", "table", "dialog", "menu"}
 BLOCKS = STRUCTURE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dl", "dt", "dd", "tr", "td", "th", "blockquote", "pre", "figure", "figcaption", "br", "hr"}
 FURNITURE = {"nav", "footer", "aside", "form", "dialog", "menu"}
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notices?|comments?|disqus"
-    r"|share|social|related|promo\w*|newsletter|subscribe|popup|modal|login|signup|search|toolbar|pagination)(?:$|[\s_-])", re.I)
+FURNITURE_NAMES = (r"(?:ads?|advert\w*|banner|sponsor\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|cookies?|consent|notices?|comments?|disqus"
+                   r"|share|social|related|promo\w*|newsletter|subscribe|popup|modal|login|signup|search|toolbar|pagination)")
+#: A name that says what an element is, and one that may only say what is inside or beside it, such as "has-sidebar".
+WHOLE_NAME = re.compile(rf"(?:^|\s){FURNITURE_NAMES}(?:$|\s)", re.I)
+PART_OF_NAME = re.compile(rf"(?:^|[\s_-]){FURNITURE_NAMES}(?:$|[\s_-])", re.I)
 #: Share of a part's text in links from which it is a menu, and of an element's text in one part from which that part is the main one.
 MENU_LINKS, MAIN_PART = 0.6, 0.8
 
@@ -121,23 +123,33 @@ def align(a: list, b: list) -> list:
     return [a[0], a[1] + b[1], a[2] + b[2], a[3] or b[3], a[4] or b[4], children]
 
 
-def _is_furniture(key: str, inside_text: bool) -> bool:
-    tag, _, names = key.partition(".")
-    return tag in FURNITURE or (tag == "header" and not inside_text) or (tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAMES.search(names)))
+def _size(node: list) -> int:
+    """Characters of text in a node and below it."""
+    return node[1] + sum(map(_size, node[5]))
 
 
-def _volume(node: list) -> tuple[int, int]:
+def _is_furniture(node: list, inside_text: bool, whole: int) -> bool:
+    """By tag or name. An element with half of the `whole` text or more needs a name that is a word of its own."""
+    tag, _, names = node[0].partition(".")
+    if tag in FURNITURE or (tag == "header" and not inside_text):
+        return True
+    if tag in ("html", "body", "article", "main"):
+        return False
+    return bool(WHOLE_NAME.search(names)) or (bool(PART_OF_NAME.search(names)) and 2 * _size(node) < whole)
+
+
+def _volume(node: list, whole: int) -> tuple[int, int]:
     """Characters of text below a node and those of them in links, without furniture."""
-    parts = [(node[1], node[2]), *(_volume(c) for c in node[5] if not _is_furniture(c[0], False))]
+    parts = [(node[1], node[2]), *(_volume(c, whole) for c in node[5] if not _is_furniture(c, False, whole))]
     return sum(p[0] for p in parts), sum(p[1] for p in parts)
 
 
 def text_element(wrapper: list) -> list[str]:
     """Path of the element that carries most of the text of a host's pages."""
-    path, node = [], wrapper
+    path, node, every = [], wrapper, _size(wrapper)
     while node[0].partition(".")[0] not in ("article", "main"):
-        whole = _volume(node)[0]
-        parts = [(v[0], c) for c in node[5] if not _is_furniture(c[0], False) and (v := _volume(c))[1] <= MENU_LINKS * v[0]]
+        whole = _volume(node, every)[0]
+        parts = [(v[0], c) for c in node[5] if not _is_furniture(c, False, every) and (v := _volume(c, every))[1] <= MENU_LINKS * v[0]]
         size, best = max(parts, key=lambda p: p[0], default=(0, None))
         marked = [c for _, c in parts if c[0].partition(".")[0] in ("article", "main")]
         if not marked and (best is None or size < MAIN_PART * whole or best[4]):
@@ -152,7 +164,7 @@ def furniture(wrapper: list) -> tuple[list[str], list[str]]:
 
     Headers and lists of links are furniture only outside articles and the element with most of the text.
     """
-    element = text_element(wrapper)
+    element, every = text_element(wrapper), _size(wrapper)
     named: set[str] = set()
     volumes: dict[str, list[int]] = {}
 
@@ -160,12 +172,12 @@ def furniture(wrapper: list) -> tuple[list[str], list[str]]:
         within = within or path == element or node[0].partition(".")[0] in ("article", "main")
         for child in node[5]:
             below = [*path, child[0]]
-            if _is_furniture(child[0], within):
+            if _is_furniture(child, within, every):
                 named.add(PATH.join(below))
                 continue
             if not within and below != element[:len(below)] and child[0].partition(".")[0] not in ("article", "main"):
                 sums = volumes.setdefault(PATH.join(below), [0, 0])
-                sums[:] = (x + y for x, y in zip(sums, _volume(child), strict=True))
+                sums[:] = (x + y for x, y in zip(sums, _volume(child, every), strict=True))
             visit(child, below, within)
 
     visit(wrapper, [], False)

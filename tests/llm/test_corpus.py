@@ -209,3 +209,13 @@ def test_pipeline_stages_take_odd_rows(spark, stage):
     docs = frame(spark, ODD + [(9, "a sentence in plain words", "en", "a")]).withColumn("n_chars", F.length("text").cast("long"))
     out = corpus_pipeline.STAGES[stage][1](spark, docs, "")
     assert out.count() >= 1 and (stage == 4 or out.columns == docs.columns)
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "site-content right-sidebar", "post share-enabled", "search-results"])
+def test_an_element_that_is_named_after_its_neighbours_keeps_its_text(spark, name):
+    # Pages that are made up here: the article's element has a name that speaks of furniture.
+    page = ("<body><div class='menu'><a href='/'>Home</a></div><div class='{}'><p>{}</p><div class='left-sidebar'>Also read this</div>"
+            "<div class='comments'>First!</div></div></body>")
+    rows = [(f"http://a.org/{i}", page.format(name, f"Story {i} is told in these words. " * 5)) for i in range(6)]
+    got = {r["url"]: r["text"] for r in wrappers.extract(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {url: " ".join((f"Story {i} is told in these words. " * 5).split()) for i, (url, _) in enumerate(rows)}

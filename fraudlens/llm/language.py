@@ -51,7 +51,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language of a text and its probability; UNKNOWN and 0 without letters."""
         counts = Counter(LETTERS.findall(text.lower())) if text else None
-        if not counts or not self.languages:
+        # The pattern also takes numbers such as a half or a square, which are no letters.
+        if not counts or not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNKNOWN, 0.0
         totals = [0.0] * len(self.languages)
         for word, n in counts.items():

@@ -51,7 +51,7 @@ def test_language_on_held_out_documents(spark, small_tables):
     model = language.train(documents.where("doc_id % 3 <> 1"))
     held_out = language.identify(documents.where("doc_id % 3 = 1 and lang is not null and length(text) > 100"), model)
     assert held_out.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.95
-    assert {model.predict(t) for t in (None, "", "12 !?")} == {("und", 0.0)}
+    assert {model.predict(t) for t in (None, "", "12 !?", "½ ²")} == {("und", 0.0)}
     assert language.train(frame(spark, [])).predict("text") == ("und", 0.0)
 
 

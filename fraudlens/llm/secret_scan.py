@@ -74,8 +74,16 @@ def _with_features(found: DataFrame) -> DataFrame:
     return found.withColumns({f"_{k}": v.cast("double") for k, v in columns.items()})
 
 
-def train(labelled: DataFrame, trees: int = 30, depth: int = 6, seed: int = 7) -> PipelineModel:
-    """A forest fitted to `labelled` candidates, whose `secret` is 1 for true findings and 0 for false ones."""
+def train(labelled: DataFrame, trees: int = 30, depth: int = 6, seed: int = 7) -> PipelineModel | float:
+    """A forest fitted to `labelled` candidates, whose `secret` is 1 for true findings and 0 for false ones.
+
+    Rows with a null label are left out, and repeated rows count each. If all labels are equal there is nothing
+    to tell apart, and that label is the score of every candidate; without any, no finding is held to be false.
+    """
+    labelled = labelled.where(F.col("secret").isNotNull())
+    labels = [r[0] for r in labelled.select("secret").distinct().collect()]
+    if len(labels) < 2:
+        return float(min(labels, default=1))
     inputs = VectorAssembler(inputCols=[f"_{f}" for f in FEATURES], outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="secret", predictionCol="_class", probabilityCol="_probability",
                                     rawPredictionCol="_votes", numTrees=trees, maxDepth=depth, seed=seed)
@@ -83,7 +91,12 @@ def train(labelled: DataFrame, trees: int = 30, depth: int = 6, seed: int = 7) -
     return PipelineModel([inputs, forest.fit(rows)])
 
 
-def judge(found: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """`found` (from `candidates`) with `score`, the forest's probability of a secret, and `is_secret`."""
+def judge(found: DataFrame, model: PipelineModel | float, threshold: float = 0.5) -> DataFrame:
+    """`found` (from `candidates`) with `score`, the forest's probability of a secret, and `is_secret`.
+
+    Each row is judged by itself, so repeated rows get equal scores; an empty table stays empty.
+    """
+    if isinstance(model, float):
+        return found.withColumn("score", F.lit(model)).withColumn("is_secret", F.col("score") >= threshold)
     scored = model.transform(_with_features(found)).withColumn("score", vector_to_array("_probability")[1])
-    return scored.withColumn("is_secret", F.col("score") >= threshold).drop(*[c for c in scored.columns if c.startswith("_")])
+    return scored.select(*[c for c in found.columns if c not in ("score", "is_secret")], "score", (F.col("score") >= threshold).alias("is_secret"))

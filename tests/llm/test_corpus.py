@@ -219,3 +219,12 @@ def test_an_element_that_is_named_after_its_neighbours_keeps_its_text(spark, nam
     rows = [(f"http://a.org/{i}", page.format(name, f"Story {i} is told in these words. " * 5)) for i in range(6)]
     got = {r["url"]: r["text"] for r in wrappers.extract(spark.createDataFrame(rows, "url string, html string")).collect()}
     assert got == {url: " ".join((f"Story {i} is told in these words. " * 5).split()) for i, (url, _) in enumerate(rows)}
+
+
+def test_secret_scan_with_one_label_or_none(spark):
+    # A made-up finding; the caller's own column begins with an underscore.
+    rows = spark.createDataFrame([("token = 'abcDEF123456ghiJKL'", 0, 7)] * 2, "text string, secret int, _own int")
+    found = secret_scan.candidates(rows, F.lit("a.py"))
+    verdict = lambda labelled: [(r["_own"], r["score"], r["is_secret"]) for r in secret_scan.judge(found, secret_scan.train(labelled)).collect()]
+    assert verdict(found) == [(7, 0.0, False)] * 2
+    assert verdict(found.limit(0)) == verdict(found.withColumn("secret", F.lit(None).cast("int"))) == [(7, 1.0, True)] * 2

@@ -2,9 +2,9 @@
 
 The usual way to encode merges neighbouring pieces in the order of their scores. The same
 result is reached from the left: take the longest piece that matches (an Aho-Corasick automaton
-gives the matches of every start), and accept it after the last piece only if merging the two
-pieces' text anew gives these two pieces. If no match is left, step back one piece and mark
-the position in a bitfield, so that it is never tried again.
+finds it), and accept it after the last piece only if merging the two pieces' text anew gives
+these two pieces; otherwise try the next shorter one. If none is left, step back one piece and
+mark the position in a bitfield, so that it is never tried again.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -62,6 +63,8 @@ class PieceModel:
         for text in self.ids:
             self.matcher.add_word(text, len(text))
         self.matcher.make_automaton()
+        #: Longest piece that a piece begins with, other than itself.
+        self._shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), "") for t in self.ids}
         known = re.escape("".join(t for t in self.ids if len(t) == 1))
         self._known = re.compile(f"([^{known}]+)")
         self._numbers = [*map(str, range(len(self.texts)))]
@@ -69,15 +72,16 @@ class PieceModel:
         self._shown = [chr(BYTE_CHARS + self.byte_of[i]) if i in self.byte_of else "" if i <= self.end_id else t for i, t in enumerate(self.texts)]
         self._words = _Words(self.encode_word)
         self._pairs: dict[tuple[str, str], bool] = {}
+        self._edges: dict[int, dict[str, list[tuple[str, float]]]] = {0: {}, -1: {}}
 
-    def merge(self, text: str) -> list[str]:
-        """Pieces of a text by merging the best scored neighbours again and again, leftmost first."""
+    def merge(self, text: str, but: str = "") -> list[str]:
+        """Pieces of a text by merging the best scored neighbours again and again, leftmost first; never into `but`."""
         parts: list[str | None] = [*text]
         after, before = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
         heap: list[tuple[float, int, str]] = []
 
         def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts) and (score := self.scores.get(both := parts[i] + parts[after[i]])) is not None:
+            if i >= 0 and after[i] < len(parts) and (score := self.scores.get(both := parts[i] + parts[after[i]])) is not None and both != but:
                 heappush(heap, (-score, i, both))
 
         for i in range(len(parts) - 1):
@@ -95,37 +99,75 @@ class PieceModel:
             offer(i)
         return [p for p in parts if p is not None]
 
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """Pieces that stand at one side (0 left, -1 right) of a piece's text while it is merged, the last first.
+
+        Each comes with the score of the merge that ends it; nothing ends the piece itself.
+        """
+        known = self._edges[side].get(piece)
+        if known is None:
+            known = [(piece, -inf)]
+            if len(piece) > 1:
+                halves = self.merge(piece, but=piece)
+                (inner, _), *rest = self._edge(halves[side], side)
+                # A merge cannot come before the one that made its part, whatever their scores.
+                known += [(inner, self.scores[piece]), *((p, max(s, self.scores[piece])) for p, s in rest)]
+            self._edges[side][piece] = known
+        return known
+
     def _fit(self, left: str, right: str) -> bool:
-        """Whether two pieces stay as they are when their text is merged anew."""
+        """Whether two pieces stay as they are when their text is merged anew.
+
+        Merging goes on inside both pieces as if they were alone, until the two that meet at the
+        border have a better merge than those that end them. So only the border is merged anew, backwards.
+        """
         if len(self._pairs) >= REMEMBERED:
             self._pairs.clear()
-        known = self._pairs[left, right] = self.merge(left + right) == [left, right]
-        return known
+        lefts, rights, scores = self._edge(left, -1), self._edge(right, 0), self.scores
+        i = j = 0
+        fit = True
+        while True:
+            (a, a_ends), (b, b_ends) = lefts[i], rights[j]
+            score = scores.get(a + b)
+            # Of equal merges the leftmost comes first.
+            if score is not None and score > a_ends and score >= b_ends:
+                fit = False
+                break
+            more_left, more_right = i + 1 < len(lefts), j + 1 < len(rights)
+            if not (more_left or more_right):
+                break
+            # Undo the later of the two merges that made these pieces; of equal ones the right one.
+            if more_left and (not more_right or lefts[i + 1][1] < rights[j + 1][1]):
+                i += 1
+            else:
+                j += 1
+        self._pairs[left, right] = fit
+        return fit
 
     def split(self, word: str) -> list[str]:
         """Pieces of a word whose characters all are pieces, by backtracking."""
-        untried: list[list[int]] = [[] for _ in word]  # lengths of the matches at each start, longest last
-        for end, n in self.matcher.iter(word):
-            untried[end + 1 - n].append(n)
         pieces: list[str] = []
-        at, failed, last, pairs = 0, 0, "", self._pairs
-        while at < len(word):
-            lengths = untried[at]
-            while lengths:
-                end = at + lengths.pop()
-                if failed >> end & 1:
-                    continue
-                piece = word[at:end]
-                if last and not (known if (known := pairs.get((last, piece))) is not None else self._fit(last, piece)):
-                    continue
+        at, last, pairs = 0, "", self._pairs
+        failed = bytearray((len(word) >> 3) + 1)  # a bit for each position
+        ahead = self.matcher.iter_long(word)  # the longest matches from here on, one after the other
+        piece = word[:next(ahead)[0] + 1]
+        while True:
+            end = at + len(piece)
+            if not piece:  # nothing fits here: step back and take a shorter piece there
+                failed[at >> 3] |= 1 << (at & 7)
+                piece = pieces.pop()
+                at -= len(piece)
+                last = pieces[-1] if pieces else ""
+            elif not failed[end >> 3] >> (end & 7) & 1 and (
+                    not last or (known if (known := pairs.get((last, piece))) is not None else self._fit(last, piece))):
                 pieces.append(piece)
+                if end == len(word):
+                    return pieces
                 last, at = piece, end
-                break
-            else:
-                failed |= 1 << at
-                at -= len(pieces.pop())
-                last = pieces[-1] if pieces else ""
-        return pieces
+                ahead = ahead or self.matcher.iter_long(word, at)
+                piece = word[at:next(ahead)[0] + 1]
+                continue
+            piece, ahead = self._shorter[piece], None
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of a word with the spaces before it; characters that are no pieces become bytes."""
@@ -153,6 +195,11 @@ class PieceModel:
         words = _CHUNK.findall(SPACE + text.replace(" ", SPACE)) if text else []
         return [*chain.from_iterable(map(self._words.__getitem__, words))]
 
+    def forget(self) -> None:
+        """Frees the words and pairs remembered so far."""
+        self._words = _Words(self.encode_word)
+        self._pairs.clear()
+
     def written(self, ids: list[int]) -> str:
         """Ids as decimal numbers, joined by spaces."""
         return " ".join(map(self._numbers.__getitem__, ids))
@@ -211,6 +258,7 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), lists], [*columns, "ids"])
+        model.forget()  # the worker lives on and may serve other stages
 
     schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return documents.select(*columns, F.col("text").alias("_text")).mapInArrow(encode, schema)

@@ -117,6 +117,12 @@ def test_pieces_equal_the_library():
         assert own.decode([*ids, own.end_id]) == library.decode([*ids, own.end_id])
 
 
+def test_pieces_fit_exactly_if_merging_anew_keeps_them():
+    model = pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    some = [t for t in model.ids if len(t) < 4][::37] + ["▁" * n for n in (1, 2, 3, 4, 8)] + ["aa", "a"]
+    assert all(model._fit(a, b) == (model.merge(a + b) == [a, b]) for a in some for b in some)
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     a, b = [f"w{i % 90}" for i in range(200)], [f"w{i % 90 + 30}" for i in range(200)]
     known = fingerprints.fingerprints(frame(spark, [(1, " ".join(a), "", ""), (2, " ".join(b), "", ""), *((i and i + 10, *x) for i, *x in ODD)]).select("doc_id", "text"), slots=256)

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
 from fraudlens.functions import time as tf
-
-MAX_LEVELS_PER_COLUMN = 10_000
+from fraudlens.functions.constants import place_among
 
 
 def add_time_features(df: DataFrame, time_col: str = "purchase_time") -> DataFrame:
@@ -94,33 +95,29 @@ class Vocabulary:
         out += [(base + j, f"{c}_{v}", c, v) for j, (c, v) in enumerate(self.levels)]
         return out
 
-    def dummy_columns(self) -> list[Column]:
-        return [F.when(F.col(f"`{c}`") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for c, v in self.levels]
-
     def feature_array(self) -> Column:
-        numeric = [F.col(f"`{n}`").cast("double") for n in self.numeric]
-        return F.array(*numeric, *self.dummy_columns())
+        """Numeric features, then for each column zeros with a one at the place of the row's level."""
+        parts = [F.array(*[F.col(f"`{n}`").cast("double") for n in self.numeric]).cast("array<double>")]
+        for column, pairs in groupby(self.levels, key=itemgetter(0)):
+            levels = [v for _, v in pairs]
+            place = place_among(F.col(f"`{column}`"), levels)
+            zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+            parts.append(F.when(place == 0, zeros(len(levels)))
+                         .otherwise(F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(F.lit(len(levels)) - place))))
+        return F.concat(*parts)
 
 
 def fit_vocabulary(df: DataFrame, categorical: Sequence[str] = schemas.CATEGORICAL_FEATURES,
                    numeric: Sequence[str] = schemas.NUMERIC_FEATURES) -> Vocabulary:
     """Sorted distinct levels per categorical column, the first dropped.
 
-    The distinct step is a distributed group-by; only the vocabulary (bounded by
-    MAX_LEVELS_PER_COLUMN per column) is collected.
+    The distinct step is a distributed group-by; only the vocabulary is collected. It is as
+    long as the feature array of a single row, so it fits wherever a batch of rows does.
     """
     present = [c for c in categorical if c in df.columns]
     pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(f"`{c}`").cast("string").alias("v"))
                       for c in present])
-    distinct = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().cache()
-    try:
-        per_col = distinct.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
-        too_wide = [r["k"] for r in per_col if r["n"] > MAX_LEVELS_PER_COLUMN]
-        if too_wide:
-            raise ValueError(f"too many levels to one-hot encode in {too_wide}")
-        found = distinct.collect()
-    finally:
-        distinct.unpersist()
+    found = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).distinct().collect()
     levels: list[tuple[str, str]] = []
     for c in present:
         vals = sorted(r["v"] for r in found if r["k"] == c)

@@ -1,21 +1,22 @@
 """Stored linear scorers: coefficients table to margins, scores and decisions.
 
-The coefficients table is model-sized (a few rows per model); it is collected once,
-checked for size, and compiled into one literal expression per model. Every model
-scores every row in a single projection, and `inline` emits one row per
-(model, row), so no join against the coefficient table is needed.
+The coefficients table is model-sized; it is collected once. A model's weights for the levels
+of a column become one constant lookup, so its expression does not grow with the levels. Every
+model scores every row in a single projection, and `inline` emits one row per (model, row), so
+no join against the coefficient table is needed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens import schemas
+from fraudlens.functions.constants import constant_array, place_among
 
-MAX_COEFFICIENT_ROWS = 100_000
 INTERCEPT = "intercept"
 
 
@@ -38,11 +39,8 @@ def feature_value(feature: str) -> Column:
 
 def load_scorers(coefficients: DataFrame) -> list[LinearScorer]:
     """Collect the coefficient table into scorers, sorted by name."""
-    rows = coefficients.limit(MAX_COEFFICIENT_ROWS + 1).collect()
-    if len(rows) > MAX_COEFFICIENT_ROWS:
-        raise ValueError("coefficient table is too large to compile into expressions")
     by_model: dict[str, LinearScorer] = {}
-    for r in rows:
+    for r in coefficients.collect():
         s = by_model.setdefault(r["model_name"], LinearScorer(r["model_name"], 0.0, []))
         if r["feature"] == INTERCEPT:
             s.intercept += float(r["coefficient"])
@@ -53,10 +51,26 @@ def load_scorers(coefficients: DataFrame) -> list[LinearScorer]:
     return [by_model[k] for k in sorted(by_model)]
 
 
+def _level_column(feature: str) -> str | None:
+    """Column that a dummy feature belongs to; None for other features."""
+    column, sep, _ = feature.partition("_")
+    return column if sep and column in schemas.CATEGORICAL_FEATURES and feature not in schemas.NUMERIC_FEATURES else None
+
+
 def margin_expr(scorer: LinearScorer) -> Column:
+    """Intercept plus weighted features; the terms of a name that occurs more than once add up."""
     total = F.lit(scorer.intercept)
-    for feature, coef in scorer.terms:
-        total = total + F.lit(coef) * feature_value(feature)
+    for column, terms in groupby(scorer.terms, key=lambda term: _level_column(term[0])):
+        if column is None:
+            for feature, coef in terms:
+                total = total + F.lit(coef) * feature_value(feature)
+            continue
+        weights: dict[str, float] = {}
+        for feature, coef in terms:
+            level = feature.partition("_")[2]
+            weights[level] = weights.get(level, 0.0) + coef
+        place = place_among(F.col(column), [*weights])
+        total = total + F.coalesce(F.get(constant_array([*weights.values()], "double"), place - 1), F.lit(0.0))
     return total
 
 

@@ -254,14 +254,14 @@ def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)
-                ids = [np.array([*model.encode(t.as_py() or ""), model.end_id], np.int32) for t in part.column("_text")]
+                ids = [np.array([*model.encode(t.as_py() or ""), model.end_id], np.int32) for t in part.column("text")]
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), lists], [*columns, "ids"])
         model.forget()  # the worker lives on and may serve other stages
 
     schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return documents.select(*columns, F.col("text").alias("_text")).mapInArrow(encode, schema)
+    return documents.select(*columns, "text").mapInArrow(encode, schema)
 
 
 def round_trip(documents: DataFrame, model_path: str) -> DataFrame:

@@ -100,10 +100,10 @@ def test_encoded_documents_keep_their_other_columns(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rows = ODD + [(i, f"row number {i}", None, "b") for i in range(10, 700)]
-    out = pieces.encode_documents(frame(spark, rows).coalesce(1).withColumn("ids", F.lit("replaced")), path)
-    assert out.columns == ["doc_id", "lang", "source", "ids"]
+    out = pieces.encode_documents(frame(spark, rows).coalesce(1).withColumn("ids", F.lit("replaced")).withColumn("_text", F.lit(None).cast("string")), path)
+    assert out.columns == ["doc_id", "lang", "source", "_text", "ids"]
     wanted = [(d, lang, source, library.encode(text or "", add_eos=True)) for d, text, lang, source in rows]
-    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, wanted))
+    assert sorted(map(repr, map(tuple, out.drop("_text").collect()))) == sorted(map(repr, wanted))
     assert pieces.encode_documents(frame(spark, []), path).count() == 0
 
 

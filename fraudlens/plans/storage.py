@@ -52,9 +52,8 @@ def csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -
 def stored_splits(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Scaled rows written partitioned by split beside the ordered feature names, read back."""
     out_dir = out_dir or fresh_dir(spark, "splits")
-    fm, vocab = modeling.feature_rows(spark, root)
-    split = modeling.sampling.stratified_split(fm.select(*modeling.FEATURE_MATRIX_COLUMNS))
-    scaled, _ = modeling.scaling.standard_scale(split)
+    split, vocab = modeling.split_features(spark, root)
+    scaled, _ = modeling.scaling.standard_scale(split, width=len(vocab.feature_names))
     rows = scaled.select(*modeling.CLEAN_COLUMNS, "split", "label", "scaled")
     sinks.write_feature_names(spark, vocab.feature_names, os.path.join(out_dir, "feature_names"))
     sinks.write_table(rows, os.path.join(out_dir, "rows"), partition_by=["split"])

@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,20 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark, tmp_path):
             assert np.allclose(treeshap.shap_values(single, row[None, :])[0], want, atol=1e-9)
 
 
+def test_tree_attributions_are_worked_out_once_for_each_case(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(5000, 5))
+    nodes = boosting.next_trees(x, (x[:, 0] * x[:, 1] > 0).astype(float), pd.DataFrame(), boosting.Boosting(trees=8, depth=4, step=8))
+    trees = treeshap.compile_trees(nodes.to_dict("records"), 5)
+    few = np.vstack([treeshap.shap_values(trees, row[None]) for row in x[:20]])
+    cases, shares = [], treeshap._shares
+    monkeypatch.setattr(treeshap, "_shares", lambda inside, *leaf: cases.append(len(inside)) or shares(inside, *leaf))
+    every = treeshap.shap_values(trees, x)
+    assert max(cases) <= 2 ** 4
+    assert np.allclose(every[:20], few, atol=1e-12)
+    assert np.allclose(trees.base_value + every.sum(1), boosting.Trees(nodes).log_odds(x))
+
+
 def test_logistic_reaches_penalized_optimum(spark):
     rng = np.random.default_rng(4)
     X = rng.normal(size=(400, 3))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm import language, line_dedup, mixing, ngram_join, pieces, queries
-from fraudlens.llm.common import word_count
+from fraudlens.llm.common import small_batches, word_count
 from fraudlens.session import fresh_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -17,6 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts that are null, empty or without a letter have none and go. Repeated rows fare alike.
     """
+    small_batches(spark)
     known = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
@@ -26,6 +27,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay, as empty ones. Repeated rows count as documents each.
     """
+    small_batches(spark)
     kept = line_dedup.drop_shared_lines(docs).where((F.col("n_dropped") == 0) | (F.col("text") != ""))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
@@ -36,6 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Null and empty texts are like no other and stay, and so do rows without an id. Rows that
     repeat the smallest id all stay.
     """
+    small_batches(spark)
     groups = ngram_join.near_duplicates(docs)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
@@ -54,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document; of a null or empty text only the end id. Repeated rows are encoded each."""
+    small_batches(spark)
     ids = pieces.encode_documents(docs.select("doc_id", "lang", "source", "text"), queries.piece_model_path())
     return ids.withColumn("n_tokens", F.size("ids").cast("long"))
 

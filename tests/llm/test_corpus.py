@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -217,6 +218,21 @@ def test_pipeline_stages_take_odd_rows(spark, stage):
     assert out.count() >= 1 and (stage == 4 or out.columns == docs.columns)
 
 
+@pytest.mark.parametrize("stage", [0, 1, 2, 4])
+def test_pipeline_hands_few_texts_at_a_time_to_python(spark, stage):
+    import corpus_pipeline
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.unset(setting)
+    docs = frame(spark, [(9, "a sentence in plain words", "en", "a")]).withColumn("n_chars", F.length("text").cast("long"))
+    corpus_pipeline.STAGES[stage][1](spark, docs, "")
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    assert max(r["n"] for r in spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long").collect()) <= 1000
+    spark.conf.set(setting, 7)  # a caller's smaller number stays
+    corpus_pipeline.STAGES[stage][1](spark, docs, "")
+    assert spark.conf.get(setting) == "7"
+    spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "site-content right-sidebar", "post share-enabled", "search-results"])
 def test_an_element_that_is_named_after_its_neighbours_keeps_its_text(spark, name):
     # Pages that are made up here: the article's element has a name that speaks of furniture.
